@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,27 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Hash of this library's source, so saved results never outlive the code that made them."""
+    if not _FINGERPRINT:
+        h = hashlib.sha1()
+        root = Path(__file__).resolve().parent
+        for f in sorted(root.rglob("*.py")):
+            h.update(f.relative_to(root).as_posix().encode())
+            h.update(f.read_bytes())
+        _FINGERPRINT.append(h.hexdigest()[:12])
+    return _FINGERPRINT[0]
+
+
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """A stable folder for one job; ``source`` keys it to the input it was built from."""
+    """A stable folder for one job, keyed to its input folder and the library version."""
     path = f"{work_root(spark)}/estateflow/{job}"
     if source is not None:
-        path += "/" + hashlib.sha1(source.encode()).hexdigest()[:16]
+        key = f"{source.rstrip('/')}|{code_fingerprint()}"
+        path += "/" + hashlib.sha1(key.encode()).hexdigest()[:16]
     return path
 
 
