@@ -33,6 +33,16 @@ MAX_ROUNDS = 40
 _STATE = ["t", "k", "lo", "hi", "below", "m"]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null, keeping one copy of each key."""
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def _in_bracket(v, lo, hi):
     return (v >= lo) & (v <= hi)
 
@@ -41,7 +51,7 @@ def _attach(values: DataFrame, state: DataFrame | list[dict], group_cols: list[s
     """Pair each value row with the bracket state of every target of its group."""
     if group_cols:
         small, _ = checked_broadcast(state)
-        return values.join(small, group_cols)
+        return join_null_safe(values, small, group_cols)
     structs = [
         F.struct(*[F.lit(row[c]).alias(c) for c in _STATE]) for row in state
     ]
@@ -76,7 +86,7 @@ def order_statistics(
     if g:
         bounds = vals.groupBy(*g).agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"), F.count("__v").alias("m"))
         state = (
-            targets.join(bounds, g)
+            join_null_safe(targets, bounds, g)
             .select(*g, F.col("t").cast("int"), F.col("k").cast("long"), "lo", "hi",
                     F.lit(0).cast("long").alias("below"), "m")
         )
@@ -240,7 +250,7 @@ def grouped_quantiles(
     targets = counts.select(*group_cols, F.inline(F.array(*target_structs)))
     stats = order_statistics(vals, "__x", targets, group_cols)
     wide = stats.groupBy(*group_cols).pivot("t", list(range(2 * len(probs)))).agg(F.first("value"))
-    out = counts.join(wide, group_cols, "left")
+    out = join_null_safe(counts, wide, group_cols, "left")
     cols = [*group_cols, "n"]
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(p) * (F.col("n") - 1)
