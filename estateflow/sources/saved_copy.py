@@ -49,6 +49,7 @@ def materialise(
     build: Callable[[], DataFrame],
     refresh: bool = False,
     reader: Callable[[str], DataFrame] | None = None,
+    partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Serve the newest complete copy under ``root``; build and save one when asked or missing.
 
@@ -59,5 +60,8 @@ def materialise(
     current = None if refresh else latest_complete(spark, root)
     if current is None:
         current = f"{root}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        build().write.mode("errorifexists").parquet(current)
+        writer = build().write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(current)
     return read(current)
