@@ -65,13 +65,16 @@ def fit_sequential_fences(df: DataFrame, columns: list[str], k: float = 3.0, app
     base = cut_lineage(df.select(*[nan_to_null(c).alias(c) for c in columns]))
     fences = SequentialFences(k)
     current = base
-    rows_in = base.count()
+    rows_in = None
     for i, c in enumerate(columns, start=1):
         if approximate:
             r = approx_quantiles(current, c, [0.25, 0.75], accuracy=accuracy).first()
             q1, q3 = r["q0"], r["q1"]
+            rows_in = current.count() if rows_in is None else rows_in
         else:
-            q1, q3 = exact_quantiles(current, c, [0.25, 0.75])["q"]
+            got = exact_quantiles(current, c, [0.25, 0.75])
+            q1, q3 = got["q"]
+            rows_in = got["rows"]
         if q1 is None:
             lower = upper = None
         else:
@@ -80,6 +83,8 @@ def fit_sequential_fences(df: DataFrame, columns: list[str], k: float = 3.0, app
         step = FenceStep(i, c, rows_in, q1, q3, lower, upper, 0)
         fences.steps.append(step)
         current = base.where(fences.predicate())
-        step.rows_kept = current.count()
-        rows_in = step.rows_kept
+        if i > 1:
+            fences.steps[-2].rows_kept = rows_in
+        rows_in = None
+    fences.steps[-1].rows_kept = current.count()
     return fences

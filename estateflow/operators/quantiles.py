@@ -68,7 +68,8 @@ def order_statistics(
     targets,
     group_cols: list[str] | tuple[str, ...] = (),
     buckets: int = BUCKETS,
-    resolve_limit: int = RESOLVE_LIMIT,
+    resolve_limit: int | None = None,
+    bounds: dict | None = None,
 ):
     """Exact k-th smallest values (0-based) of ``value_col`` per group.
 
@@ -77,8 +78,10 @@ def order_statistics(
     (t, k) pairs when ``group_cols`` is empty. Every rank must be below its group's
     count. Returns rows (group columns, t, k, value, n_less, n_equal), where n_less and
     n_equal count the values below and equal to the answer: a DataFrame when grouped,
-    a list of dicts otherwise.
+    a list of dicts otherwise. ``bounds`` ({"lo", "hi", "m"}) may pass an ungrouped
+    column's already known minimum, maximum and count to save a pass.
     """
+    resolve_limit = RESOLVE_LIMIT if resolve_limit is None else resolve_limit
     g = list(group_cols)
     v = F.col(value_col)
     vtype = values.schema[value_col].dataType
@@ -92,7 +95,7 @@ def order_statistics(
         )
         state = cut_lineage(state)
     else:
-        b = vals.agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"), F.count("__v").alias("m")).first()
+        b = bounds or vals.agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"), F.count("__v").alias("m")).first()
         state = [
             {"t": int(t), "k": int(k), "lo": b["lo"], "hi": b["hi"], "below": 0, "m": int(b["m"])}
             for t, k in targets
@@ -210,18 +213,22 @@ def _interpolate(a, b, frac):
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float]) -> dict:
     """Linearly interpolated percentiles (position p x (n - 1), from 0) of one column.
 
-    Null and NaN values are ignored. Returns {"n": count, "q": [one value per prob]};
-    the values are None when the column has no value.
+    Null and NaN values are ignored. Returns {"n": non-null count, "rows": row count,
+    "q": [one value per prob]}; the values are None when the column has no value.
     """
-    vals = df.select(nan_to_null(F.col(value_col)).cast("double").alias("__x")).where(F.col("__x").isNotNull())
-    n = vals.count()
+    x = nan_to_null(F.col(value_col)).cast("double")
+    b = df.agg(F.count(F.lit(1)).alias("rows"), F.count(x).alias("m"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    n = int(b["m"])
     if n == 0:
-        return {"n": 0, "q": [None] * len(probs)}
+        return {"n": 0, "rows": int(b["rows"]), "q": [None] * len(probs)}
+    vals = df.select(x.alias("__x")).where(F.col("__x").isNotNull())
     pairs = [_rank_pair(p, n) for p in probs]
     ranks = sorted({k for lo, hi, _ in pairs for k in (lo, hi)})
-    stats = order_statistics(vals, "__x", [(i, k) for i, k in enumerate(ranks)])
+    stats = order_statistics(
+        vals, "__x", [(i, k) for i, k in enumerate(ranks)], bounds={"lo": b["lo"], "hi": b["hi"], "m": n}
+    )
     by_k = {r["k"]: r["value"] for r in stats}
-    return {"n": n, "q": [_interpolate(by_k[lo], by_k[hi], f) for lo, hi, f in pairs]}
+    return {"n": n, "rows": int(b["rows"]), "q": [_interpolate(by_k[lo], by_k[hi], f) for lo, hi, f in pairs]}
 
 
 def grouped_quantiles(

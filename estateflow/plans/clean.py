@@ -143,7 +143,7 @@ def clean_wide_table(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_table(run.table, out_dir)
 
 
-def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned study table, served from its saved copy (built on first use)."""
+def cleaned_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
+    """The cleaned study table, served from its saved copy (built on first use or refresh)."""
     root = job_dir(spark, "cleaned_table_copy", tables_dir)
-    return materialise(spark, root, lambda: clean(acquire_wide_table(spark, tables_dir)).table)
+    return materialise(spark, root, lambda: clean(acquire_wide_table(spark, tables_dir)).table, refresh=refresh)

@@ -24,7 +24,7 @@ from estateflow.plans.clean import (
     clean,
     cleaned_table,
 )
-from estateflow.session import new_run_dir, write_table
+from estateflow.session import new_run_dir
 from estateflow.sources.csv_io import read_csv_table, write_csv_table
 from estateflow.sources.tables import PARCEL_SCHEMA, RECORD_SCHEMA, read_lookups, read_parcels, read_records
 
@@ -54,9 +54,9 @@ def acquire_wide_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_wide_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned study table, built from the raw tables and written to a fresh folder."""
-    run = clean(acquire_wide_table(spark, tables_dir))
-    return write_table(run.table, new_run_dir(spark, "cleaned_table_out"))
+    """The cleaned study table, rebuilt from the raw tables and written as the new saved
+    copy that the analyses read."""
+    return cleaned_table(spark, tables_dir, refresh=True)
 
 
 def column_null_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
