@@ -195,3 +195,73 @@ def csv_cache_round_trip(spark: SparkSession, tables_dir: str, folder: str | Non
     write_csv_table(wide, folder)
     return read_csv_table(spark, folder, wide.schema).select(*CSV_PREVIEW)
 
+
+
+# Reference SQL over the source tables (``cleaned_table.sql`` defines ``wide`` and ``cleaned``).
+ACQUIRE_WIDE_TABLE_SQL = "SELECT " + ", ".join(WIDE_PREVIEW) + " FROM wide"
+
+CLEAN_WIDE_TABLE_SQL = "SELECT * FROM cleaned"
+
+YEAR_BUILT_BINS_SQL = "SELECT prediction_id, yearbuilt, age_bin FROM cleaned"
+
+FILL_DEFAULTS_BEFORE_PRUNING_SQL = """
+SELECT prediction_id, parcelid,
+       CASE WHEN unitcnt IS NULL OR isnan(unitcnt) THEN 1.0 ELSE unitcnt END AS unitcnt,
+       coalesce(heatingorsystemdesc, 'None') AS heatingorsystemdesc
+FROM wide
+"""
+
+DERIVED_PROPERTY_FEATURES_SQL = """
+SELECT prediction_id, parcelid,
+       CASE WHEN fips = 6037 THEN 'Los_Angeles' WHEN fips = 6059 THEN 'Orange' ELSE 'Ventura' END AS county,
+       CASE WHEN NOT isnan(yearbuilt) THEN 2017 - yearbuilt END AS age,
+       CASE WHEN taxvaluedollarcnt <> 0 AND NOT isnan(taxvaluedollarcnt) AND NOT isnan(taxamount)
+            THEN taxamount / taxvaluedollarcnt END AS taxrate,
+       CASE WHEN calculatedfinishedsquarefeet <> 0 AND NOT isnan(calculatedfinishedsquarefeet) AND NOT isnan(taxvaluedollarcnt)
+            THEN taxvaluedollarcnt / calculatedfinishedsquarefeet END AS dollars_per_sqft,
+       CASE WHEN NOT isnan(logerror) THEN abs(logerror) END AS abs_logerror
+FROM wide
+"""
+
+PARCEL_CODE_DECODE_SQL = """
+SELECT p.parcelid, a.airconditioningdesc, s.architecturalstyledesc, b.buildingclassdesc, h.heatingorsystemdesc,
+       l.propertylandusedesc, t.storydesc, c.typeconstructiondesc
+FROM properties_2017 p
+LEFT JOIN airconditioningtype a ON p.airconditioningtypeid = a.airconditioningtypeid
+LEFT JOIN architecturalstyletype s ON p.architecturalstyletypeid = s.architecturalstyletypeid
+LEFT JOIN buildingclasstype b ON p.buildingclasstypeid = b.buildingclasstypeid
+LEFT JOIN heatingorsystemtype h ON p.heatingorsystemtypeid = h.heatingorsystemtypeid
+LEFT JOIN propertylandusetype l ON p.propertylandusetypeid = l.propertylandusetypeid
+LEFT JOIN storytype t ON p.storytypeid = t.storytypeid
+LEFT JOIN typeconstructiontype c ON p.typeconstructiontypeid = c.typeconstructiontypeid
+"""
+
+LOOKUP_CODE_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{key}' AS code_column, CAST(p.{key} AS INTEGER) AS code, count(*) AS parcels "
+    f"FROM properties_2017 p LEFT JOIN {table} d ON p.{key} = d.{key} "
+    f"WHERE p.{key} IS NOT NULL AND d.{key} IS NULL GROUP BY p.{key}"
+    for table, key in [
+        ("airconditioningtype", "airconditioningtypeid"),
+        ("architecturalstyletype", "architecturalstyletypeid"),
+        ("buildingclasstype", "buildingclasstypeid"),
+        ("heatingorsystemtype", "heatingorsystemtypeid"),
+        ("propertylandusetype", "propertylandusetypeid"),
+        ("storytype", "storytypeid"),
+        ("typeconstructiontype", "typeconstructiontypeid"),
+    ]
+)
+
+UNMATCHED_PREDICTIONS_SQL = """
+SELECT r.*, CASE WHEN p.parcelid IS NULL THEN 'no_parcel' ELSE 'no_location' END AS reason
+FROM predictions_2017 r LEFT JOIN properties_2017 p ON r.parcelid = p.parcelid
+WHERE p.parcelid IS NULL OR p.latitude IS NULL OR p.longitude IS NULL
+"""
+
+REMOVE_DUPLICATE_PREDICTIONS_SQL = "SELECT DISTINCT * FROM predictions_2017"
+
+PARCEL_RECORD_MULTIPLICITY_SQL = """
+SELECT CAST(coalesce(n, 0) AS INTEGER) AS records, count(*) AS parcels
+FROM properties_2017 p
+LEFT JOIN (SELECT parcelid, count(DISTINCT id) AS n FROM predictions_2017 GROUP BY parcelid) r ON p.parcelid = r.parcelid
+GROUP BY 1
+"""
