@@ -108,26 +108,36 @@ class CleanRun:
 
 
 def clean(wide: DataFrame) -> CleanRun:
-    """Apply the cleaning steps in order to the wide table."""
+    """Apply the cleaning steps in order to the wide table.
+
+    Stage row counts come from passes the steps need anyway: one aggregation counts the
+    two filters, and the outlier fences report the rows entering and leaving them.
+    """
     rows: dict[str, int] = {}
     cols: dict[str, int] = {}
-    land = filter_land_use(wide)
-    ranged = cut_lineage(filter_ranges(land))
-    rows["land_use"] = land.count()
-    cols["land_use"] = len(land.columns)
-    rows["ranges"] = ranged.count()
-    cols["ranges"] = len(ranged.columns)
+    ranged = filter_ranges(filter_land_use(wide))
+    counts = filter_land_use(wide).agg(
+        F.count(F.lit(1)).alias("land_use"),
+        F.count_if(
+            (nan_to_null("bedroomcnt") < MAX_BEDROOMS)
+            & (nan_to_null("bathroomcnt") < MAX_BATHROOMS)
+            & (nan_to_null("yearbuilt") >= MIN_YEAR_BUILT)
+            & (nan_to_null("calculatedfinishedsquarefeet") > MIN_LIVING_AREA)
+        ).alias("ranges"),
+    ).first()
+    rows["land_use"], rows["ranges"] = int(counts["land_use"]), int(counts["ranges"])
+    cols["land_use"] = cols["ranges"] = len(wide.columns)
 
     filled = fill_defaults(ranged, DEFAULT_FILLS)
     pruner = fit_sparsity_pruner(filled, COLUMN_SHARE, ROW_SHARE, always_keep=("prediction_id",))
     pruned = cut_lineage(pruner.transform(filled))
-    rows["sparse"] = pruned.count()
     cols["sparse"] = len(pruned.columns)
 
     shaped = drop_present(add_county(pruned))
     fences = fit_sequential_fences(shaped, [c for c in OUTLIER_COLUMNS if c in shaped.columns], OUTLIER_K)
-    kept = cut_lineage(fences.transform(shaped))
-    rows["outliers"] = kept.count()
+    kept = fences.transform(shaped)
+    rows["sparse"] = fences.steps[0].rows_in if fences.steps else pruned.count()
+    rows["outliers"] = fences.steps[-1].rows_kept if fences.steps else rows["sparse"]
 
     derived = add_ratios(add_age(kept))
     bins = fit_year_bins(derived)
