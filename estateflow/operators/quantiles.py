@@ -176,8 +176,13 @@ def _resolve(vals: DataFrame, state, g: list[str]):
     """Exact answer inside small brackets from (value, count) pairs and a running sum."""
     rows = _attach(vals, state, g)
     v = F.col("__v")
+    # A resolved bracket holds at most ``resolve_limit`` rows per target, so its rows are
+    # shuffled once by target; the count per value and the running sum then need no
+    # further exchange.
     pairs = (
         rows.where(_in_bracket(v, F.col("lo"), F.col("hi")))
+        .select(*g, "t", "k", "below", "__v")
+        .repartition(*g, "t")
         .groupBy(*g, "t", "k", "below", "__v")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )

@@ -6,7 +6,6 @@ import hashlib
 import uuid
 from pathlib import Path
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,20 +62,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder and drop its lineage.
+    """Materialise ``df`` as a parquet table in the shared work folder and read it back.
 
-    A reliable checkpoint survives executor loss, unlike a local one, and keeps later
-    iterative plans (sequential fences, k-means rounds) from growing.
+    The written table survives executor loss (unlike a local checkpoint or a cache), is
+    columnar so later passes read only the columns they need, and drops the lineage so
+    iterative plans (sequential fences, bracket narrowing, k-means rounds) stay small.
     """
     spark = spark or df.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Cached first so the checkpoint write reuses the computed rows instead of
-    # recomputing the plan; the cache is released once the files are written.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = f"{work_root(spark)}/estateflow/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
