@@ -128,3 +128,28 @@ def cluster_error_anova(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-way analysis of variance of valuation error across the clusters."""
     scaled, _, centres = _fit(spark, tables_dir)
     return one_way_anova(spark, scaled.withColumn("clusters", centres.assign()), "clusters", "logerror")
+
+
+def _fixed_centroid_sql() -> str:
+    f = CLUSTER_FEATURES
+    scaled = ", ".join(
+        f"CASE WHEN hi_{c} = lo_{c} THEN {c} - lo_{c} ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in f
+    )
+    rng = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in f)
+    d = [
+        " + ".join(f"({c} - {float(x)!r}) * ({c} - {float(x)!r})" for c, x in zip(f, centre))
+        for centre in FIXED_CENTRES
+    ]
+    pick = "CASE " + " ".join(
+        f"WHEN {' AND '.join(f'd{i} <= d{j}' for j in range(i + 1, len(d)))} THEN {i}" for i in range(len(d) - 1)
+    ) + f" ELSE {len(d) - 1} END"
+    return (
+        f", fixed_scaled AS (SELECT prediction_id, {scaled} FROM cleaned, (SELECT {rng} FROM cleaned) "
+        f"WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND age IS NOT NULL),\n"
+        f"fixed_dist AS (SELECT prediction_id, {', '.join(f'{e} AS d{i}' for i, e in enumerate(d))} FROM fixed_scaled)\n"
+        f"SELECT prediction_id, CAST({pick} AS INTEGER) AS cluster, least({', '.join(f'd{i}' for i in range(len(d)))}) AS distance "
+        f"FROM fixed_dist"
+    )
+
+
+FIXED_CENTROID_ASSIGNMENT_SQL = _fixed_centroid_sql()

@@ -292,3 +292,35 @@ def score_new_records_with_saved_prep(spark: SparkSession, tables_dir: str) -> D
     bins = fit_year_bins(cleaned_table(spark, tables_dir))
     return prepare_new_records(spark, tables_dir, read_records(spark, tables_dir), prep, bins)
 
+
+
+# Reference SQL over the cleaned table (``cleaned_table.sql`` defines ``cleaned``).
+STANDARD_SCALE_TABLE_SQL = (
+    "SELECT prediction_id, "
+    + ", ".join(
+        f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE {c} - m_{c} END AS {c}" for c in SCALED_COLUMNS
+    )
+    + " FROM cleaned, (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in SCALED_COLUMNS)
+    + " FROM cleaned)"
+)
+
+ONE_HOT_ENCODE_SQL = """
+SELECT prediction_id,
+       CAST(coalesce(county = 'Los_Angeles', false) AS INTEGER) AS county_Los_Angeles,
+       CAST(coalesce(county = 'Orange', false) AS INTEGER) AS county_Orange,
+       CAST(coalesce(county = 'Ventura', false) AS INTEGER) AS county_Ventura,
+       CAST(coalesce(age_bin = 0, false) AS INTEGER) AS age_bin_0,
+       CAST(coalesce(age_bin = 1, false) AS INTEGER) AS age_bin_1,
+       CAST(coalesce(age_bin = 2, false) AS INTEGER) AS age_bin_2
+FROM cleaned
+"""
+
+DUMMY_ENCODE_WITH_BASELINE_SQL = """
+SELECT prediction_id,
+       CAST(coalesce(age_bin = 0, false) AS INTEGER) AS built_before_1970,
+       CAST(coalesce(age_bin = 2, false) AS INTEGER) AS built_after_2000,
+       CAST(coalesce(county = 'Los_Angeles', false) AS INTEGER) AS county_Los_Angeles,
+       CAST(coalesce(county = 'Orange', false) AS INTEGER) AS county_Orange
+FROM cleaned
+"""

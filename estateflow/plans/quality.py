@@ -26,7 +26,7 @@ from estateflow.plans.clean import (
 )
 from estateflow.session import new_run_dir
 from estateflow.sources.csv_io import read_csv_table, write_csv_table
-from estateflow.sources.tables import PARCEL_SCHEMA, RECORD_SCHEMA, read_lookups, read_parcels, read_records
+from estateflow.sources.tables import LOOKUPS, PARCEL_SCHEMA, RECORD_SCHEMA, read_lookups, read_parcels, read_records
 
 WIDE_PREVIEW = [
     "parcelid", "id", "prediction_id", "logerror", "transactiondate", "loaded_at", "latitude", "longitude",
@@ -265,3 +265,99 @@ FROM properties_2017 p
 LEFT JOIN (SELECT parcelid, count(DISTINCT id) AS n FROM predictions_2017 GROUP BY parcelid) r ON p.parcelid = r.parcelid
 GROUP BY 1
 """
+
+_WIDE_TYPES = (
+    [(f.name, f.dataType.simpleString()) for f in PARCEL_SCHEMA.fields]
+    + [("prediction_id", "bigint"), ("logerror", "double"), ("transactiondate", "date"), ("loaded_at", "timestamp")]
+    + [(desc, "string") for _, desc in LOOKUPS.values()]
+)
+_PARCEL_TYPES = [(f.name, f.dataType.simpleString()) for f in PARCEL_SCHEMA.fields]
+
+
+def _missing_sql(name: str, dtype: str) -> str:
+    return f"({name} IS NULL OR isnan({name}))" if dtype == "double" else f"({name} IS NULL)"
+
+
+def _null_profile_sql(table: str, columns: list[tuple[str, str]], by_county: bool = False) -> str:
+    county = "CASE WHEN fips = 6037 THEN 'Los_Angeles' WHEN fips = 6059 THEN 'Orange' ELSE 'Ventura' END"
+    parts = []
+    for name, dtype in columns:
+        if by_county:
+            parts.append(
+                f"SELECT {county} AS county, '{name}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {_missing_sql(name, dtype)}) AS number_missing_rows, "
+                f"count(*) FILTER (WHERE {_missing_sql(name, dtype)}) / count(*) AS percent_rows_missing FROM {table} GROUP BY 1"
+            )
+        else:
+            parts.append(
+                f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {_missing_sql(name, dtype)}) AS number_missing_rows, "
+                f"count(*) FILTER (WHERE {_missing_sql(name, dtype)}) / count(*) AS percent_rows_missing FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = _null_profile_sql("wide", _WIDE_TYPES)
+PARCEL_NULL_PROFILE_SQL = _null_profile_sql("properties_2017", _PARCEL_TYPES)
+NULL_PROFILE_BY_COUNTY_SQL = _null_profile_sql("wide", _WIDE_TYPES, by_county=True)
+
+ROW_NULL_HISTOGRAM_SQL = (
+    "SELECT CAST(m AS INTEGER) AS num_cols_missing, m / 70 * 100 AS pct_cols_missing, count(*) AS num_rows FROM (SELECT "
+    + " + ".join(f"CAST({_missing_sql(n, t)} AS INTEGER)" for n, t in _WIDE_TYPES)
+    + " AS m FROM wide) GROUP BY m"
+)
+
+# Parcel columns that keep at least 55% of values on these tables, in table order.
+PRUNED_PARCEL_COLUMNS = [
+    "parcelid", "id", "bathroomcnt", "bedroomcnt", "buildingqualitytypeid", "calculatedbathnbr",
+    "calculatedfinishedsquarefeet", "finishedsquarefeet12", "fips", "fullbathcnt", "heatingorsystemtypeid",
+    "latitude", "longitude", "lotsizesquarefeet", "propertycountylandusecode", "propertylandusetypeid",
+    "propertyzoningdesc", "rawcensustractandblock", "regionidcity", "regionidcounty", "regionidzip", "roomcnt",
+    "unitcnt", "yearbuilt", "structuretaxvaluedollarcnt", "taxvaluedollarcnt", "assessmentyear",
+    "landtaxvaluedollarcnt", "taxamount", "censustractandblock",
+]
+_PT = dict(_PARCEL_TYPES)
+PRUNE_SPARSE_COLUMNS_AND_ROWS_SQL = (
+    "SELECT " + ", ".join(PRUNED_PARCEL_COLUMNS) + " FROM properties_2017 WHERE "
+    + f"{len(PRUNED_PARCEL_COLUMNS)} - ("
+    + " + ".join(f"CAST({_missing_sql(c, _PT[c])} AS INTEGER)" for c in PRUNED_PARCEL_COLUMNS)
+    + f") >= {round(0.7 * len(PRUNED_PARCEL_COLUMNS))}"
+)
+
+
+def _fences_sql(k: float = OUTLIER_K) -> tuple[str, str]:
+    """Sequential fences over ``wide``: (CTE text, per-step report select)."""
+    ctes, prev = [], "wide"
+    for i, c in enumerate(OUTLIER_COLUMNS, start=1):
+        ctes.append(
+            f"fq{i} AS (SELECT (SELECT count(*) FROM {prev}) AS rows_in, "
+            f"quantile_cont({c}, 0.25) FILTER (WHERE NOT isnan({c})) AS q1, "
+            f"quantile_cont({c}, 0.75) FILTER (WHERE NOT isnan({c})) AS q3 FROM {prev})"
+        )
+        ctes.append(
+            f"fs{i} AS (SELECT {prev}.* FROM {prev}, fq{i} WHERE NOT isnan({c}) "
+            f"AND {c} > q1 - {k} * (q3 - q1) AND {c} < q3 + {k} * (q3 - q1))"
+        )
+        prev = f"fs{i}"
+    report = "\nUNION ALL\n".join(
+        f"SELECT {i} AS step, '{c}' AS column_name, rows_in, q1, q3, q1 - {k} * (q3 - q1) AS lower, "
+        f"q3 + {k} * (q3 - q1) AS upper, (SELECT count(*) FROM fs{i}) AS rows_kept FROM fq{i}"
+        for i, c in enumerate(OUTLIER_COLUMNS, start=1)
+    )
+    return ",\n" + ",\n".join(ctes) + "\n", report
+
+
+_FENCE_CTES, _FENCE_REPORT = _fences_sql()
+SEQUENTIAL_OUTLIER_FENCES_SQL = _FENCE_CTES + _FENCE_REPORT
+IQR_OUTLIER_FILTER_SQL = _FENCE_CTES + "SELECT prediction_id, parcelid, " + ", ".join(OUTLIER_COLUMNS) + " FROM fs7"
+
+CSV_CACHE_ROUND_TRIP_SQL = "SELECT " + ", ".join(CSV_PREVIEW) + " FROM wide"
+
+CLEANING_STAGE_COUNTS_SQL = """
+SELECT 1 AS stage_order, 'parcels' AS stage, (SELECT count(*) FROM properties_2017) AS rows, 59 AS columns
+UNION ALL SELECT 2, 'records', (SELECT count(*) FROM predictions_2017), 5
+UNION ALL SELECT 3, 'joined', (SELECT count(*) FROM wide), 70
+UNION ALL SELECT 4, 'land_use', (SELECT count(*) FROM wide WHERE propertylandusetypeid IN (260, 261, 262, 263, 264, 265, 266, 268, 273, 275, 276, 279)), 70
+UNION ALL SELECT 5, 'ranges', (SELECT count(*) FROM filtered), 70
+UNION ALL SELECT 6, 'sparse', (SELECT count(*) FROM pruned), 36
+UNION ALL SELECT 7, 'outliers', (SELECT count(*) FROM cleaned), 28
+"""

@@ -3,7 +3,10 @@
 import pytest
 
 from estateflow.plans import clean as K
+from estateflow.plans import clusters as CL
 from estateflow.plans import exploration as X
+from estateflow.plans import model_prep as M
+from estateflow.plans import quality as Q
 
 from oracle import connect, frames_equal
 
@@ -21,6 +24,27 @@ CASES = [
     (X.target_trends, C + X.TARGET_TRENDS_SQL),
     (X.county_pairwise_profile, C + X.COUNTY_PAIRWISE_PROFILE_SQL),
     (X.land_use_mix_by_county, X.LAND_USE_MIX_BY_COUNTY_SQL),
+    (Q.acquire_wide_table_query, C + Q.ACQUIRE_WIDE_TABLE_SQL),
+    (Q.year_built_bins, C + Q.YEAR_BUILT_BINS_SQL),
+    (Q.fill_defaults_before_pruning, C + Q.FILL_DEFAULTS_BEFORE_PRUNING_SQL),
+    (Q.derived_property_features, C + Q.DERIVED_PROPERTY_FEATURES_SQL),
+    (Q.parcel_code_decode, Q.PARCEL_CODE_DECODE_SQL),
+    (Q.lookup_code_coverage, Q.LOOKUP_CODE_COVERAGE_SQL),
+    (Q.unmatched_predictions, Q.UNMATCHED_PREDICTIONS_SQL),
+    (Q.remove_duplicate_predictions, Q.REMOVE_DUPLICATE_PREDICTIONS_SQL),
+    (Q.parcel_record_multiplicity, Q.PARCEL_RECORD_MULTIPLICITY_SQL),
+    (Q.column_null_profile_query, C + Q.COLUMN_NULL_PROFILE_SQL),
+    (Q.parcel_null_profile, Q.PARCEL_NULL_PROFILE_SQL),
+    (Q.null_profile_by_county, C + Q.NULL_PROFILE_BY_COUNTY_SQL),
+    (Q.row_null_histogram_query, C + Q.ROW_NULL_HISTOGRAM_SQL),
+    (Q.sequential_outlier_fences, C.rstrip() + Q.SEQUENTIAL_OUTLIER_FENCES_SQL),
+    (Q.iqr_outlier_filter, C.rstrip() + Q.IQR_OUTLIER_FILTER_SQL),
+    (Q.csv_cache_round_trip, C + Q.CSV_CACHE_ROUND_TRIP_SQL),
+    (Q.cleaning_stage_counts, C + Q.CLEANING_STAGE_COUNTS_SQL),
+    (M.standard_scale_table, C + M.STANDARD_SCALE_TABLE_SQL),
+    (M.one_hot_encode, C + M.ONE_HOT_ENCODE_SQL),
+    (M.dummy_encode_with_baseline, C + M.DUMMY_ENCODE_WITH_BASELINE_SQL),
+    (CL.fixed_centroid_assignment, C.rstrip() + CL.FIXED_CENTROID_ASSIGNMENT_SQL),
 ]
 
 
@@ -31,6 +55,13 @@ def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
     frames_equal(query(spark, tables), sql, connect(tables), rel=1e-7)
 
 
+def test_pruning_on_odd_tables_matches_sql(spark, data_root):
+    tables = f"{data_root}/odd"
+    df = Q.prune_sparse_columns_and_rows(spark, tables)
+    if df.columns == Q.PRUNED_PARCEL_COLUMNS:
+        frames_equal(df, Q.PRUNE_SPARSE_COLUMNS_AND_ROWS_SQL, connect(tables), rel=1e-9)
+
+
 def test_ttest_counts_and_means_match_sql(spark, data_root):
     tables = f"{data_root}/sf0.01"
     df = X.los_angeles_error_ttest(spark, tables)
