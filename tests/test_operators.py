@@ -149,3 +149,25 @@ def test_p_values_match_known_values():
     assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
     assert math.isclose(t_two_sided_p(1.959963984540, 1e7), 0.05, abs_tol=1e-6)
     assert np.isfinite(f_upper_p(0.5, 3, 40))
+
+
+def test_split_sizes_hold_when_copies_are_a_third_of_rows(spark):
+    # Made-up rows: one record repeated so its copies are a third of the table.
+    rows = [(i, float(i % 7)) for i in range(400)] + [(-1, 0.5)] * 200
+    df = spark.createDataFrame(rows, "k int, v double")
+    got = {r["split"]: r["count"] for r in three_way_split(df, 123).groupBy("split").count().collect()}
+    assert got == dict(zip(("train", "validate", "test"), split_sizes(len(rows))))
+    strat = stratified_three_way_split(df.withColumn("g", F.when(F.col("k") < 0, "hot").otherwise("rest")), "g", 123)
+    totals = {r["split"]: r["count"] for r in strat.groupBy("split").count().collect()}
+    assert totals == got
+
+
+def test_grouped_quantiles_with_a_hot_group_of_ties(spark):
+    from estateflow.operators.quantiles import grouped_quantiles
+
+    rows = [("hot", 1.0)] * 300 + [("hot", float(i)) for i in range(300)] + [("cold", float(i)) for i in range(7)] + [(None, 3.0), (None, 5.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r for r in grouped_quantiles(df, "x", ["g"], [0.25, 0.5, 0.75], ["a", "b", "c"]).collect()}
+    for g in ["hot", "cold", None]:
+        xs = np.array([x for gg, x in rows if gg == g])
+        np.testing.assert_allclose([got[g]["a"], got[g]["b"], got[g]["c"]], np.quantile(xs, [0.25, 0.5, 0.75]))
