@@ -110,7 +110,10 @@ def order_statistics(
                                         F.col("below").alias("n_less"), F.col("m").alias("n_equal")))
             small_enough = open_.where(F.col("m") <= resolve_limit)
             wide = open_.where(F.col("m") > resolve_limit)
-            n_small, n_wide = small_enough.count(), wide.count()
+            sizes = open_.agg(
+                F.count_if(F.col("m") <= resolve_limit).alias("small"), F.count_if(F.col("m") > resolve_limit).alias("wide")
+            ).first()
+            n_small, n_wide = sizes["small"], sizes["wide"]
         else:
             for s in state:
                 if s["lo"] == s["hi"]:

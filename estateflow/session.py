@@ -71,9 +71,32 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     path = f"{work_root(spark)}/estateflow/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _STAGES.append(path)
     return spark.read.parquet(path)
 
 
+_STAGES: list[str] = []
+
+
+def stage_mark() -> int:
+    """Position in the list of stage tables written by this process so far."""
+    return len(_STAGES)
+
+
+def release_stages(spark: SparkSession, since: int) -> None:
+    """Delete the stage tables this process wrote after ``since``.
+
+    Only called once a result built from them has been committed and is read back from
+    its own files, so nothing still depends on them.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while len(_STAGES) > since:
+        path = _STAGES.pop()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite a parquet folder and return the table read back from it."""
     w = df.write.mode("overwrite")

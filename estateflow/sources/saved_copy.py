@@ -14,6 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estateflow.session import release_stages, stage_mark
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -60,8 +62,10 @@ def materialise(
     current = None if refresh else latest_complete(spark, root)
     if current is None:
         current = f"{root}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        mark = stage_mark()
         writer = build().write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(current)
+        release_stages(spark, mark)
     return read(current)
