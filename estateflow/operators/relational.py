@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estateflow.session import checked_broadcast
+from estateflow.session import checked_broadcasts
 from estateflow.sources.tables import LOOKUPS
 
 RECORD_KEY = "prediction_id"
@@ -41,12 +41,15 @@ def decode_codes(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     is checked, so the fact side is never shuffled for decoding. A null code or one
     absent from the lookup gives a null description.
     """
+    used = {
+        table: (key, lookups[table].select(F.col(key).alias("__k"), F.col(desc)))
+        for table, (key, desc) in LOOKUPS.items()
+        if table in lookups and key in df.columns
+    }
+    sized = checked_broadcasts({table: dim for table, (_key, dim) in used.items()})
     out = df
-    for table, (key, desc) in LOOKUPS.items():
-        if table not in lookups or key not in out.columns:
-            continue
-        dim = lookups[table].select(F.col(key).alias("__k"), F.col(desc))
-        dim, _ = checked_broadcast(dim)
+    for table, (key, _dim) in used.items():
+        dim, _n = sized[table]
         out = out.join(dim, out[key] == dim["__k"], "left").drop("__k")
     return out
 
@@ -62,9 +65,12 @@ def code_coverage_gaps(parcels: DataFrame, lookups: dict[str, DataFrame]) -> Dat
     The lookups are broadcast for a left anti join; the seven per-column counts are
     unioned into one result.
     """
+    sized = checked_broadcasts(
+        {table: lookups[table].select(F.col(key).alias("__k")) for table, (key, _) in LOOKUPS.items()}
+    )
     parts = []
     for table, (key, _) in LOOKUPS.items():
-        dim, _n = checked_broadcast(lookups[table].select(F.col(key).alias("__k")))
+        dim, _n = sized[table]
         codes = parcels.select(F.col(key).alias("code")).where(F.col("code").isNotNull())
         missing = codes.join(dim, codes["code"] == dim["__k"], "left_anti")
         parts.append(

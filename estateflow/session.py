@@ -119,3 +119,21 @@ def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tup
     """
     n = small.count()
     return (F.broadcast(small) if n <= limit else small), n
+
+
+def checked_broadcasts(
+    sides: dict[str, DataFrame], limit: int = BROADCAST_ROW_LIMIT
+) -> dict[str, tuple[DataFrame, int]]:
+    """:func:`checked_broadcast` for several sides, counting all of them in one job."""
+    if not sides:
+        return {}
+    names = list(sides)
+    counts = None
+    for i, name in enumerate(names):
+        c = sides[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    sizes = {names[r["i"]]: r["n"] for r in counts.collect()}
+    return {
+        name: ((F.broadcast(df) if sizes[name] <= limit else df), sizes[name])
+        for name, df in sides.items()
+    }
