@@ -130,16 +130,32 @@ class TrainImputer:
 def column_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
     """Most frequent non-null value per column, the lowest value on a tie.
 
-    Values are counted with a distributed ``groupBy``; the winner is a ``max`` over
-    (count, -value) structs, which aggregates partially map-side, so a column's distinct
+    Columns of one type are stacked as (column, value) rows and counted with a single
+    distributed ``groupBy``; the winner per column is a ``max`` over (count, -value)
+    structs, which aggregates partially map-side, so a hot value or a column's distinct
     values never meet in one task. A column with no value gets None.
     """
-    out: dict[str, object] = {}
+    by_type: dict[str, list[str]] = {}
     for c in columns:
-        x = nan_to_null(F.col(c)) if isinstance(df.schema[c].dataType, FLOAT_TYPES) else F.col(c)
-        counts = df.select(x.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        best = counts.agg(F.max(F.struct(F.col("n"), (-F.col("v")).alias("neg_v"))).alias("b")).first()["b"]
-        out[c] = None if best is None else -best["neg_v"]
+        by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    out: dict[str, object] = {c: None for c in columns}
+    for same in by_type.values():
+        values = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (nan_to_null(F.col(c)) if isinstance(df.schema[c].dataType, FLOAT_TYPES) else F.col(c)).alias("v"),
+            )
+            for c in same
+        ]
+        counts = (
+            df.select(F.inline(F.array(*values)))
+            .where(F.col("v").isNotNull())
+            .groupBy("column_name", "v")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        best = counts.groupBy("column_name").agg(F.max(F.struct(F.col("n"), (-F.col("v")).alias("neg_v"))).alias("b"))
+        for r in best.collect():
+            out[r["column_name"]] = -r["b"]["neg_v"]
     return out
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estateflow.functions.columns import nan_to_null
-from estateflow.session import checked_broadcast, cut_lineage
+from estateflow.session import BROADCAST_ROW_LIMIT, checked_broadcast, cut_lineage
 
 BUCKETS = 4096
 RESOLVE_LIMIT = 200_000
@@ -47,10 +47,16 @@ def _in_bracket(v, lo, hi):
     return (v >= lo) & (v <= hi)
 
 
-def _attach(values: DataFrame, state: DataFrame | list[dict], group_cols: list[str]) -> DataFrame:
-    """Pair each value row with the bracket state of every target of its group."""
+def _attach(values: DataFrame, state: DataFrame | list[dict], group_cols: list[str], rows: int | None = None) -> DataFrame:
+    """Pair each value row with the bracket state of every target of its group.
+
+    ``rows`` is the state's row count when the caller has already counted it.
+    """
     if group_cols:
-        small, _ = checked_broadcast(state)
+        if rows is None:
+            small, _ = checked_broadcast(state)
+        else:
+            small = F.broadcast(state) if rows <= BROADCAST_ROW_LIMIT else state
         return join_null_safe(values, small, group_cols)
     structs = [
         F.struct(*[F.lit(row[c]).alias(c) for c in _STATE]) for row in state
@@ -78,8 +84,9 @@ def order_statistics(
     (t, k) pairs when ``group_cols`` is empty. Every rank must be below its group's
     count. Returns rows (group columns, t, k, value, n_less, n_equal), where n_less and
     n_equal count the values below and equal to the answer: a DataFrame when grouped,
-    a list of dicts otherwise. ``bounds`` ({"lo", "hi", "m"}) may pass an ungrouped
-    column's already known minimum, maximum and count to save a pass.
+    a list of dicts otherwise. ``bounds`` may pass the already known minimum, maximum and
+    count to save a pass: a dict {"lo", "hi", "m"} for an ungrouped column, or a
+    DataFrame of (group columns, lo, hi, m) when grouped.
     """
     resolve_limit = RESOLVE_LIMIT if resolve_limit is None else resolve_limit
     g = list(group_cols)
@@ -87,7 +94,8 @@ def order_statistics(
     vtype = values.schema[value_col].dataType
     vals = values.select(*g, v.alias("__v"))
     if g:
-        bounds = vals.groupBy(*g).agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"), F.count("__v").alias("m"))
+        if bounds is None:
+            bounds = vals.groupBy(*g).agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"), F.count("__v").alias("m"))
         state = (
             join_null_safe(targets, bounds, g)
             .select(*g, F.col("t").cast("int"), F.col("k").cast("long"), "lo", "hi",
@@ -124,10 +132,10 @@ def order_statistics(
             n_small, n_wide = len(small_enough), len(wide)
 
         if n_small:
-            done.append(_resolve(vals, small_enough, g))
+            done.append(_resolve(vals, small_enough, g, n_small))
         if not n_wide:
             break
-        state = _narrow(vals, wide, g, buckets)
+        state = _narrow(vals, wide, g, buckets, n_wide)
     else:
         raise RuntimeError("order statistics did not converge")
 
@@ -142,9 +150,9 @@ def order_statistics(
     return sorted(rows, key=lambda r: r["t"])
 
 
-def _narrow(vals: DataFrame, state, g: list[str], buckets: int):
+def _narrow(vals: DataFrame, state, g: list[str], buckets: int, n_state: int):
     """One pass: keep, per target, the equal-width bucket of its bracket holding the rank."""
-    rows = _attach(vals, state, g)
+    rows = _attach(vals, state, g, n_state)
     v = F.col("__v")
     width = F.col("hi").cast("double") - F.col("lo").cast("double")
     bucket = F.least(
@@ -175,9 +183,9 @@ def _narrow(vals: DataFrame, state, g: list[str], buckets: int):
     return _collect_state(picked)
 
 
-def _resolve(vals: DataFrame, state, g: list[str]):
+def _resolve(vals: DataFrame, state, g: list[str], n_state: int):
     """Exact answer inside small brackets from (value, count) pairs and a running sum."""
-    rows = _attach(vals, state, g)
+    rows = _attach(vals, state, g, n_state)
     v = F.col("__v")
     # A resolved bracket holds at most ``resolve_limit`` rows per target, so its rows are
     # shuffled once by target; the count per value and the running sum then need no
@@ -255,7 +263,9 @@ def grouped_quantiles(
     vals = df.select(*group_cols, nan_to_null(F.col(value_col)).cast("double").alias("__x")).where(
         F.col("__x").isNotNull()
     )
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    counts = vals.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.min("__x").alias("lo"), F.max("__x").alias("hi")
+    )
     counts = cut_lineage(counts)
     target_structs = []
     for i, p in enumerate(probs):
@@ -263,9 +273,10 @@ def grouped_quantiles(
         target_structs.append(F.struct(F.lit(2 * i).alias("t"), F.floor(pos).cast("long").alias("k")))
         target_structs.append(F.struct(F.lit(2 * i + 1).alias("t"), F.ceil(pos).cast("long").alias("k")))
     targets = counts.select(*group_cols, F.inline(F.array(*target_structs)))
-    stats = order_statistics(vals, "__x", targets, group_cols)
+    bounds = counts.select(*group_cols, "lo", "hi", F.col("n").alias("m"))
+    stats = order_statistics(vals, "__x", targets, group_cols, bounds=bounds)
     wide = stats.groupBy(*group_cols).pivot("t", list(range(2 * len(probs)))).agg(F.first("value"))
-    out = join_null_safe(counts, wide, group_cols, "left")
+    out = join_null_safe(counts.select(*group_cols, "n"), wide, group_cols, "left")
     cols = [*group_cols, "n"]
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(p) * (F.col("n") - 1)
