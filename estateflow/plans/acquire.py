@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.operators.relational import unmatched_records, wide_table
 from estateflow.session import job_dir
+from estateflow.sources.database import read_database_tables
 from estateflow.sources.saved_copy import materialise
-from estateflow.sources.tables import read_lookups, read_parcels, read_records
+from estateflow.sources.tables import LOOKUPS, PARCELS, RECORDS, read_lookups, read_parcels, read_records
 
 
 def build_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +26,29 @@ def acquire_wide_table(spark: SparkSession, tables_dir: str, refresh: bool = Fal
     return materialise(spark, root, lambda: build_wide_table(spark, tables_dir), refresh=refresh)
 
 
+def acquire_wide_table_from_database(
+    spark: SparkSession,
+    url: str,
+    properties: dict,
+    slices: int = 64,
+    refresh: bool = False,
+    root: str | None = None,
+) -> DataFrame:
+    """The wide table built from the nine tables held in a relational database.
+
+    The parcel and record tables are read in ``slices`` parallel, non-overlapping id
+    ranges and the lookups whole; the join, decoding, saved copy and refresh rules are
+    those of :func:`acquire_wide_table`. The saved copy is keyed by the connection URL.
+    """
+    root = root or job_dir(spark, "wide_table_from_database", url)
+
+    def build() -> DataFrame:
+        t = read_database_tables(spark, url, properties, slices)
+        return wide_table(t[PARCELS], t[RECORDS], {name: t[name] for name in LOOKUPS})
+
+    return materialise(spark, root, build, refresh=refresh)
+
+
 def quarantine_unmatched(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Records that the wide table loses, with the reason, saved next to the wide table."""
     root = root or job_dir(spark, "wide_table_quarantine", tables_dir)

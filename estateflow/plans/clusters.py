@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estateflow.operators.clustering import Centres, fit_kmeans, inertia
 from estateflow.operators.scaling import fit_minmax
 from estateflow.operators.stats import one_way_anova
 from estateflow.plans.clean import cleaned_table
-from estateflow.plans.model_prep import CLUSTER_FEATURES, CLUSTER_K, SEED, fit_scaled, split_cleaned
+from estateflow.plans.model_prep import (
+    CLUSTER_FEATURES,
+    CLUSTER_K,
+    SEED,
+    fit_scaled,
+    model_ready_splits,
+    split_cleaned,
+)
 from estateflow.session import cut_lineage
 
 # Default fixed centres on scaled (latitude, longitude, age), cluster 0 to 3.
@@ -130,6 +137,64 @@ def cluster_error_anova(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_way_anova(spark, scaled.withColumn("clusters", centres.assign()), "clusters", "logerror")
 
 
+def _labels_from_indicators(df: DataFrame) -> DataFrame:
+    """Recover the cluster number and county from the model-ready table's indicators.
+
+    Cluster 0 and Ventura are the left-out baselines, so a row with no indicator set
+    belongs to them.
+    """
+    cluster = F.lit(0)
+    for i in range(CLUSTER_K - 1, 0, -1):
+        cluster = F.when(F.col(f"lat_long_age_cluster_{i}") == 1, F.lit(i)).otherwise(cluster)
+    county = (
+        F.when(F.col("county_Los_Angeles") == 1, F.lit("Los_Angeles"))
+        .when(F.col("county_Orange") == 1, F.lit("Orange"))
+        .otherwise(F.lit("Ventura"))
+    )
+    return df.select("*", cluster.cast("int").alias("cluster"), county.alias("county"))
+
+
+def cluster_size_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per cluster in each split of the model-ready table, with the cluster's share
+    of its split.
+
+    The centres are fitted on the training rows only; similar shares in validate and
+    test show that they describe the held-out rows as well. The counts aggregate
+    partially map-side; only the small (split, cluster) result is windowed.
+    """
+    df = _labels_from_indicators(model_ready_splits(spark, tables_dir))
+    counts = df.groupBy("split", "cluster").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("split"))
+    return counts.select("split", "cluster", "rows", (F.col("rows") / total).alias("share_of_split"))
+
+
+def error_by_cluster_and_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valuation error per cluster within each county of the model-ready table.
+
+    Besides the cluster's mean and mean absolute error, each row carries its county's
+    mean error and the difference, which separates the location-and-age effect from the
+    county effect.
+    """
+    df = _labels_from_indicators(model_ready_splits(spark, tables_dir)).where(F.col("logerror").isNotNull())
+    cells = df.groupBy("county", "cluster").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("logerror").alias("__sum"),
+        F.avg("logerror").alias("mean_logerror"),
+        F.avg("abs_logerror").alias("mean_abs_logerror"),
+    )
+    w = Window.partitionBy("county")
+    county_mean = F.sum("__sum").over(w) / F.sum("rows").over(w)
+    return cells.select(
+        "county",
+        "cluster",
+        "rows",
+        "mean_logerror",
+        "mean_abs_logerror",
+        county_mean.alias("county_mean_logerror"),
+        (F.col("mean_logerror") - county_mean).alias("difference_from_county"),
+    )
+
+
 def _fixed_centroid_sql() -> str:
     f = CLUSTER_FEATURES
     scaled = ", ".join(

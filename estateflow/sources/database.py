@@ -10,8 +10,10 @@ lookup tables are read whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from estateflow.sources.tables import LOOKUPS, PARCELS, RECORDS
+from estateflow.sources.tables import LOOKUPS, PARCEL_SCHEMA, PARCELS, RECORD_SCHEMA, RECORDS, lookup_schema
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict) -> tuple[int, int] | None:
@@ -37,12 +39,31 @@ def read_sliced(
     )
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast a database table's columns to the declared schema, in declared order.
+
+    Database drivers map column types their own way (decimals for amounts, wider integers
+    for codes); casting by name gives the same types the file readers declare. A declared
+    column the table lacks is read as null.
+    """
+    present = {c.lower(): c for c in df.columns}
+    return df.select(
+        *[
+            (F.col(f"`{present[f.name.lower()]}`") if f.name.lower() in present else F.lit(None))
+            .cast(f.dataType)
+            .alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_database_tables(spark: SparkSession, url: str, properties: dict, slices: int = 64) -> dict[str, DataFrame]:
-    """The parcel and record tables in slices of their ids, and the seven lookups whole."""
+    """The parcel and record tables in slices of their ids, and the seven lookups whole,
+    each conformed to its declared schema."""
     out = {
-        PARCELS: read_sliced(spark, url, PARCELS, "id", slices, properties),
-        RECORDS: read_sliced(spark, url, RECORDS, "id", slices, properties),
+        PARCELS: conform(read_sliced(spark, url, PARCELS, "id", slices, properties), PARCEL_SCHEMA),
+        RECORDS: conform(read_sliced(spark, url, RECORDS, "id", slices, properties), RECORD_SCHEMA),
     }
     for table in LOOKUPS:
-        out[table] = spark.read.jdbc(url, table, properties=properties)
+        out[table] = conform(spark.read.jdbc(url, table, properties=properties), lookup_schema(table))
     return out

@@ -50,3 +50,44 @@ def test_elbow_k1_is_total_sum_of_squares(spark, tables):
     assert sorted(elbow) == list(range(1, 10))
     assert elbow[1] == pytest.approx(((pts - pts.mean(axis=0)) ** 2).sum(), rel=1e-9)
     assert all(elbow[k] <= elbow[1] + 1e-9 for k in elbow)
+
+
+def _labelled_model_ready(spark, tables):
+    from estateflow.plans.model_prep import model_ready_splits
+
+    pdf = model_ready_splits(spark, tables).toPandas()
+    pdf["cluster"] = 0
+    for i in (1, 2, 3):
+        pdf.loc[pdf[f"lat_long_age_cluster_{i}"] == 1, "cluster"] = i
+    pdf["county"] = "Ventura"
+    pdf.loc[pdf["county_Orange"] == 1, "county"] = "Orange"
+    pdf.loc[pdf["county_Los_Angeles"] == 1, "county"] = "Los_Angeles"
+    return pdf
+
+
+def test_cluster_size_by_split_matches_brute_force(spark, tables):
+    pdf = _labelled_model_ready(spark, tables)
+    got = {(r["split"], r["cluster"]): r for r in C.cluster_size_by_split(spark, tables).collect()}
+    want = pdf.groupby(["split", "cluster"]).size()
+    assert set(got) == set(want.index)
+    for key, n in want.items():
+        assert got[key]["rows"] == n
+        assert got[key]["share_of_split"] == pytest.approx(n / (pdf["split"] == key[0]).sum())
+    for split in pdf["split"].unique():
+        assert sum(r["share_of_split"] for k, r in got.items() if k[0] == split) == pytest.approx(1.0)
+
+
+def test_error_by_cluster_and_county_matches_brute_force(spark, tables):
+    pdf = _labelled_model_ready(spark, tables)
+    pdf = pdf[pdf["logerror"].notna()]
+    got = {(r["county"], r["cluster"]): r for r in C.error_by_cluster_and_county(spark, tables).collect()}
+    cells = pdf.groupby(["county", "cluster"])
+    assert set(got) == set(cells.groups)
+    county_mean = pdf.groupby("county")["logerror"].mean()
+    for key, g in cells:
+        r = got[key]
+        assert r["rows"] == len(g)
+        assert r["mean_logerror"] == pytest.approx(g["logerror"].mean())
+        assert r["mean_abs_logerror"] == pytest.approx(g["abs_logerror"].mean())
+        assert r["county_mean_logerror"] == pytest.approx(county_mean[key[0]])
+        assert r["difference_from_county"] == pytest.approx(g["logerror"].mean() - county_mean[key[0]], abs=1e-12)

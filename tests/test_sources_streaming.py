@@ -72,3 +72,48 @@ def test_late_records_are_flagged(spark):
         "id int, transactiondate date, loaded_at timestamp",
     )
     assert [r[0] for r in df.select(jobs.is_late()).collect()] == [False, True]
+
+
+def test_conform_casts_driver_types_to_declared_schema(spark):
+    from estateflow.sources.database import conform
+
+    declared = T.StructType([
+        T.StructField("parcelid", T.LongType()), T.StructField("taxamount", T.DoubleType()),
+        T.StructField("fips", T.IntegerType()), T.StructField("absent", T.StringType()),
+    ])
+    got = spark.createDataFrame(
+        [("11", "1234.50", 6037), (None, None, None)], "PARCELID string, TaxAmount string, fips long"
+    )
+    got = got.withColumn("TaxAmount", got["TaxAmount"].cast("decimal(12,2)"))
+    out = conform(got, declared)
+    assert out.schema == T.StructType([T.StructField(f.name, f.dataType, True) for f in declared.fields])
+    assert [tuple(r) for r in out.collect()] == [(11, 1234.5, 6037, None), (None, None, None, None)]
+
+
+def test_wide_table_from_conformed_tables_equals_file_wide_table(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from estateflow.operators.relational import wide_table
+    from estateflow.plans.acquire import build_wide_table
+    from estateflow.sources.database import conform
+    from estateflow.sources.tables import LOOKUPS, PARCEL_SCHEMA, PARCELS, RECORDS, RECORD_SCHEMA, lookup_schema
+
+    tables = f"{data_root}/odd"
+
+    def as_driver_would(name, schema):
+        # Mimic a database driver: wider integers and upper-case names (doubles stay
+        # doubles, so NaN survives as it would in a database that stores it).
+        df = spark.read.parquet(f"{tables}/{name}.parquet")
+        cols = []
+        for f in df.schema.fields:
+            c = F.col(f.name)
+            if isinstance(f.dataType, T.IntegerType):
+                c = c.cast("long")
+            cols.append(c.alias(f.name.upper()))
+        return conform(df.select(*cols), schema)
+
+    lookups = {t: as_driver_would(t, lookup_schema(t)) for t in LOOKUPS}
+    got = wide_table(as_driver_would(PARCELS, PARCEL_SCHEMA), as_driver_would(RECORDS, RECORD_SCHEMA), lookups)
+    want = build_wide_table(spark, tables)
+    assert got.schema == want.schema
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
