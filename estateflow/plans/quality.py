@@ -165,10 +165,25 @@ def parcel_record_multiplicity(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sketch-based count of distinct values per code and region column (HyperLogLog++)."""
+    """Sketch-based count of distinct values per code and region column (HyperLogLog++).
+
+    The columns are stacked as (column, value) rows, values in their text form (which
+    keeps integer codes distinct), and sketched per column: each group then carries one
+    sketch, merged partially map-side, instead of one very wide row holding all twelve.
+    """
     parcels = read_parcels(spark, tables_dir)
-    row = parcels.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in APPROX_DISTINCT_COLUMNS]).first()
-    return spark.createDataFrame([(c, int(row[c])) for c in APPROX_DISTINCT_COLUMNS], "column_name string, distinct_values bigint")
+    stacked = parcels.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in APPROX_DISTINCT_COLUMNS]
+            )
+        )
+    )
+    sketched = stacked.groupBy("column_name").agg(F.approx_count_distinct("v", 0.01).alias("n"))
+    names = spark.createDataFrame([(c,) for c in APPROX_DISTINCT_COLUMNS], "column_name string")
+    return names.join(sketched, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("distinct_values")
+    )
 
 
 def cleaning_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,3 +91,18 @@ def test_error_by_cluster_and_county_matches_brute_force(spark, tables):
         assert r["mean_abs_logerror"] == pytest.approx(g["abs_logerror"].mean())
         assert r["county_mean_logerror"] == pytest.approx(county_mean[key[0]])
         assert r["difference_from_county"] == pytest.approx(g["logerror"].mean() - county_mean[key[0]], abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_codes_within_five_percent(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    from estateflow.plans.quality import APPROX_DISTINCT_COLUMNS, approx_distinct_codes
+
+    tables = f"{data_root}/{folder}"
+    got = {r["column_name"]: r["distinct_values"] for r in approx_distinct_codes(spark, tables).collect()}
+    assert set(got) == set(APPROX_DISTINCT_COLUMNS)
+    parcels = spark.read.parquet(f"{tables}/properties_2017.parquet")
+    exact = parcels.agg(*[F.count_distinct(c).alias(c) for c in APPROX_DISTINCT_COLUMNS]).first()
+    for c in APPROX_DISTINCT_COLUMNS:
+        assert abs(got[c] - exact[c]) <= 0.05 * exact[c], c
