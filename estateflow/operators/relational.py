@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estateflow.session import checked_broadcasts
+from estateflow.session import checked_broadcast, checked_broadcasts
 from estateflow.sources.tables import LOOKUPS
 
 RECORD_KEY = "prediction_id"
@@ -62,26 +62,25 @@ def wide_table(parcels: DataFrame, records: DataFrame, lookups: dict[str, DataFr
 def code_coverage_gaps(parcels: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Per coded column, each non-null code that its lookup cannot decode, with parcel counts.
 
-    The lookups are broadcast for a left anti join; the seven per-column counts are
-    unioned into one result.
+    The seven code columns are stacked as (column, code) rows from one scan and counted
+    first (partially map-side, so a hot code costs one row per task); only the counted
+    codes meet the lookups, unioned and broadcast after their size is checked.
     """
-    sized = checked_broadcasts(
-        {table: lookups[table].select(F.col(key).alias("__k")) for table, (key, _) in LOOKUPS.items()}
-    )
-    parts = []
-    for table, (key, _) in LOOKUPS.items():
-        dim, _n = sized[table]
-        codes = parcels.select(F.col(key).alias("code")).where(F.col("code").isNotNull())
-        missing = codes.join(dim, codes["code"] == dim["__k"], "left_anti")
-        parts.append(
-            missing.groupBy("code").agg(F.count(F.lit(1)).alias("parcels")).select(
-                F.lit(key).alias("code_column"), F.col("code").cast("int"), "parcels"
-            )
+    stacked = parcels.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(key).alias("code_column"), F.col(key).cast("int").alias("code")) for key, _ in LOOKUPS.values()])
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ).where(F.col("code").isNotNull())
+    counted = stacked.groupBy("code_column", "code").agg(F.count(F.lit(1)).alias("parcels"))
+    known = None
+    for table, (key, _) in LOOKUPS.items():
+        part = lookups[table].select(F.lit(key).alias("__col"), F.col(key).cast("int").alias("__k"))
+        known = part if known is None else known.unionByName(part)
+    known, _n = checked_broadcast(known)
+    missing = counted.join(
+        known, (counted["code_column"] == known["__col"]) & (counted["code"] == known["__k"]), "left_anti"
+    )
+    return missing.select("code_column", "code", "parcels")
 
 
 def unmatched_records(parcels: DataFrame, records: DataFrame) -> DataFrame:
