@@ -7,7 +7,8 @@ so the run can be audited and reproduced.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from estateflow.operators.missing import SparsityPruner, fill_defaults, fit_spar
 from estateflow.operators.outliers import SequentialFences, fit_sequential_fences
 from estateflow.plans.acquire import acquire_wide_table
 from estateflow.session import cut_lineage, job_dir, write_table
-from estateflow.sources.saved_copy import materialise
+from estateflow.sources.saved_copy import latest_complete, materialise
 
 # Land-use codes of single-family style residences kept for the study.
 LAND_USE_CODES = (260, 261, 262, 263, 264, 265, 266, 268, 273, 275, 276, 279)
@@ -106,6 +107,20 @@ class CleanRun:
     stage_rows: dict[str, int]
     stage_columns: dict[str, int]
 
+    def state_json(self) -> str:
+        """What the run fitted and counted, for audit and reuse."""
+        return json.dumps(
+            {
+                "stage_rows": self.stage_rows,
+                "stage_columns": self.stage_columns,
+                "kept_columns": self.pruner.kept_columns,
+                "column_threshold": self.pruner.column_threshold,
+                "row_threshold": self.pruner.row_threshold,
+                "fences": [asdict(s) for s in self.fences.steps],
+                "year_bins": {"lo": self.bins.lo, "hi": self.bins.hi},
+            }
+        )
+
 
 def clean(wide: DataFrame) -> CleanRun:
     """Apply the cleaning steps in order to the wide table.
@@ -153,7 +168,38 @@ def clean_wide_table(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_table(run.table, out_dir)
 
 
+def _state_path(root: str, version: str) -> str:
+    return f"{root}_state/{version.rstrip('/').rsplit('/', 1)[-1]}"
+
+
 def cleaned_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
-    """The cleaned study table, served from its saved copy (built on first use or refresh)."""
+    """The cleaned study table, served from its saved copy (built on first use or refresh).
+
+    A build also saves the run's fitted state (stage counts, pruning thresholds, fences,
+    year bands) beside the copy, keyed by the copy's version.
+    """
+    root = job_dir(spark, "cleaned_table_copy", tables_dir)
+    runs: list[CleanRun] = []
+
+    def build() -> DataFrame:
+        runs.append(clean(acquire_wide_table(spark, tables_dir)))
+        return runs[-1].table
+
+    table = materialise(spark, root, build, refresh=refresh)
+    if runs:
+        version = latest_complete(spark, root)
+        state = spark.createDataFrame([(runs[-1].state_json(),)], "state string").coalesce(1)
+        state.write.mode("overwrite").json(_state_path(root, version) + "/v-0")
+    return table
+
+
+def cleaning_run_state(spark: SparkSession, tables_dir: str) -> dict:
+    """The fitted state saved with the newest cleaned copy; the copy is rebuilt when its
+    state is missing (a copy from a stopped run, or from before states were saved)."""
     root = job_dir(spark, "cleaned_table_copy", tables_dir)
-    return materialise(spark, root, lambda: clean(acquire_wide_table(spark, tables_dir)).table, refresh=refresh)
+    version = latest_complete(spark, root)
+    if version is None or latest_complete(spark, _state_path(root, version)) is None:
+        cleaned_table(spark, tables_dir, refresh=True)
+        version = latest_complete(spark, root)
+    state_dir = latest_complete(spark, _state_path(root, version))
+    return json.loads(spark.read.json(state_dir).first()["state"])

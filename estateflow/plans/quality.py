@@ -21,8 +21,8 @@ from estateflow.plans.clean import (
     OUTLIER_COLUMNS,
     OUTLIER_K,
     ROW_SHARE,
-    clean,
     cleaned_table,
+    cleaning_run_state,
 )
 from estateflow.session import new_run_dir
 from estateflow.sources.csv_io import read_csv_table, write_csv_table
@@ -190,15 +190,16 @@ def cleaning_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns after each stage of the acquire and clean jobs."""
     parcels, records = read_parcels(spark, tables_dir), read_records(spark, tables_dir)
     wide = acquire_wide_table(spark, tables_dir)
-    run = clean(wide)
+    state = cleaning_run_state(spark, tables_dir)
+    stage_rows, stage_columns = state["stage_rows"], state["stage_columns"]
     rows = [
         (1, "parcels", parcels.count(), len(PARCEL_SCHEMA.fields)),
         (2, "records", records.count(), len(RECORD_SCHEMA.fields)),
         (3, "joined", wide.count(), len(wide.columns)),
-        (4, "land_use", run.stage_rows["land_use"], run.stage_columns["land_use"]),
-        (5, "ranges", run.stage_rows["ranges"], run.stage_columns["ranges"]),
-        (6, "sparse", run.stage_rows["sparse"], run.stage_columns["sparse"]),
-        (7, "outliers", run.stage_rows["outliers"], run.stage_columns["outliers"]),
+        (4, "land_use", stage_rows["land_use"], stage_columns["land_use"]),
+        (5, "ranges", stage_rows["ranges"], stage_columns["ranges"]),
+        (6, "sparse", stage_rows["sparse"], stage_columns["sparse"]),
+        (7, "outliers", stage_rows["outliers"], stage_columns["outliers"]),
     ]
     return spark.createDataFrame(rows, "stage_order int, stage string, rows bigint, columns int")
 

@@ -106,3 +106,23 @@ def test_approx_distinct_codes_within_five_percent(spark, data_root, folder):
     exact = parcels.agg(*[F.count_distinct(c).alias(c) for c in APPROX_DISTINCT_COLUMNS]).first()
     for c in APPROX_DISTINCT_COLUMNS:
         assert abs(got[c] - exact[c]) <= 0.05 * exact[c], c
+
+
+def test_saved_cleaning_state_describes_the_saved_copy(spark, tables):
+    from pyspark.sql import functions as F
+
+    from estateflow.plans.clean import cleaned_table, cleaning_run_state
+
+    table = cleaned_table(spark, tables)
+    state = cleaning_run_state(spark, tables)
+    assert state["stage_rows"]["outliers"] == table.count()
+    assert state["stage_columns"]["outliers"] == len(table.columns)
+    steps = state["fences"]
+    assert [s["step"] for s in steps] == list(range(1, len(steps) + 1))
+    for before, after in zip(steps, steps[1:]):
+        assert after["rows_in"] == before["rows_kept"]
+    for s in steps:
+        x = F.col(s["column_name"])
+        assert table.where(~((x > s["lower"]) & (x < s["upper"]))).count() == 0
+    years = table.agg(F.min("yearbuilt"), F.max("yearbuilt")).first()
+    assert state["year_bins"]["lo"] == years[0] and state["year_bins"]["hi"] == years[1]
