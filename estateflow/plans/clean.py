@@ -19,7 +19,7 @@ from estateflow.operators.missing import SparsityPruner, fill_defaults, fit_spar
 from estateflow.operators.outliers import SequentialFences, fit_sequential_fences
 from estateflow.plans.acquire import acquire_wide_table
 from estateflow.session import cut_lineage, job_dir, write_table
-from estateflow.sources.saved_copy import latest_complete, materialise
+from estateflow.sources.saved_copy import latest_complete, materialise, read_state, save_state
 
 # Land-use codes of single-family style residences kept for the study.
 LAND_USE_CODES = (260, 261, 262, 263, 264, 265, 266, 268, 273, 275, 276, 279)
@@ -168,10 +168,6 @@ def clean_wide_table(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_table(run.table, out_dir)
 
 
-def _state_path(root: str, version: str) -> str:
-    return f"{root}_state/{version.rstrip('/').rsplit('/', 1)[-1]}"
-
-
 def cleaned_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
     """The cleaned study table, served from its saved copy (built on first use or refresh).
 
@@ -187,9 +183,7 @@ def cleaned_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -
 
     table = materialise(spark, root, build, refresh=refresh)
     if runs:
-        version = latest_complete(spark, root)
-        state = spark.createDataFrame([(runs[-1].state_json(),)], "state string").coalesce(1)
-        state.write.mode("overwrite").json(_state_path(root, version) + "/v-0")
+        save_state(spark, root, latest_complete(spark, root), runs[-1].state_json())
     return table
 
 
@@ -198,8 +192,8 @@ def cleaning_run_state(spark: SparkSession, tables_dir: str) -> dict:
     state is missing (a copy from a stopped run, or from before states were saved)."""
     root = job_dir(spark, "cleaned_table_copy", tables_dir)
     version = latest_complete(spark, root)
-    if version is None or latest_complete(spark, _state_path(root, version)) is None:
+    text = None if version is None else read_state(spark, root, version)
+    if text is None:
         cleaned_table(spark, tables_dir, refresh=True)
-        version = latest_complete(spark, root)
-    state_dir = latest_complete(spark, _state_path(root, version))
-    return json.loads(spark.read.json(state_dir).first()["state"])
+        text = read_state(spark, root, latest_complete(spark, root))
+    return json.loads(text)

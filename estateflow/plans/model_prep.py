@@ -26,7 +26,7 @@ from estateflow.operators.scaling import AffineScaler, fit_minmax, fit_standard
 from estateflow.operators.splits import stratified_three_way_split, three_way_split
 from estateflow.plans.clean import DEFAULT_FILLS, filter_land_use, filter_ranges, cleaned_table
 from estateflow.session import job_dir, new_run_dir, write_table
-from estateflow.sources.saved_copy import latest_complete, materialise
+from estateflow.sources.saved_copy import has_state, latest_complete, materialise, read_state, save_state
 from estateflow.sources.tables import read_lookups, read_parcels, read_records
 
 SEED = 123
@@ -215,10 +215,6 @@ def model_ready_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return written, prep, out_dir
 
 
-def _state_path(root: str, version: str) -> str:
-    return f"{root}_state/{version.rstrip('/').rsplit('/', 1)[-1]}"
-
-
 def model_ready_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw tables to the model-ready table, partitioned by split, with the fitted
     fills, scaler and centres saved beside it for reuse.
@@ -228,14 +224,12 @@ def model_ready_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = job_dir(spark, "model_ready_copy", tables_dir)
     existing = latest_complete(spark, root)
-    if existing is not None and latest_complete(spark, _state_path(root, existing)) is None:
+    if existing is not None and not has_state(spark, root, existing):
         existing = None
     if existing is None:
         table, prep = prepare(split_cleaned(spark, tables_dir))
         df = materialise(spark, root, lambda: table, refresh=True, partition_by=["split"])
-        version = latest_complete(spark, root)
-        state = spark.createDataFrame([(prep.to_json(),)], "state string").coalesce(1)
-        state.write.mode("overwrite").json(_state_path(root, version) + "/v-0")
+        save_state(spark, root, latest_complete(spark, root), prep.to_json())
         return df
     return spark.read.parquet(existing)
 
@@ -244,8 +238,7 @@ def saved_preparation(spark: SparkSession, tables_dir: str) -> Preparation:
     """The fitted state saved with the newest model-ready table (built if missing)."""
     root = job_dir(spark, "model_ready_copy", tables_dir)
     model_ready_splits(spark, tables_dir)
-    state_dir = latest_complete(spark, _state_path(root, latest_complete(spark, root)))
-    return Preparation.from_json(spark.read.json(state_dir).first()["state"])
+    return Preparation.from_json(read_state(spark, root, latest_complete(spark, root)))
 
 
 def split_by_los_angeles(spark: SparkSession, tables_dir: str) -> DataFrame:

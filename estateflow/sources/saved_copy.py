@@ -69,3 +69,24 @@ def materialise(
         writer.parquet(current)
         release_stages(spark, mark)
     return read(current)
+
+
+def _state_root(root: str, version: str) -> str:
+    return f"{root}_state/{version.rstrip('/').rsplit('/', 1)[-1]}"
+
+
+def save_state(spark: SparkSession, root: str, version: str, text: str) -> None:
+    """Save a fitted state (JSON text) for one saved-copy version, as a committed write."""
+    spark.createDataFrame([(text,)], "state string").coalesce(1).write.mode("overwrite").json(
+        _state_root(root, version) + "/v-0"
+    )
+
+
+def has_state(spark: SparkSession, root: str, version: str) -> bool:
+    return latest_complete(spark, _state_root(root, version)) is not None
+
+
+def read_state(spark: SparkSession, root: str, version: str) -> str | None:
+    """The state saved for ``version``, or None when none was committed."""
+    path = latest_complete(spark, _state_root(root, version))
+    return None if path is None else spark.read.json(path).first()["state"]
