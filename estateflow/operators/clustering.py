@@ -67,15 +67,35 @@ def _ordered(features: list[str], centres) -> Centres:
 
 
 def lloyd_polish(points: DataFrame, centres: Centres, max_iter: int = MAX_ITER) -> Centres:
-    """Exact Lloyd rounds until each centre is the mean of the rows nearest to it."""
+    """Exact Lloyd rounds until each centre is the mean of the rows nearest to it.
+
+    A centre left without rows moves to the row farthest from its nearest centre (a
+    distributed top-n over at most k rows), which lowers the inertia, and the rounds go on,
+    so the result has no empty cluster when there are at least k distinct rows.
+    """
     k = len(centres.centres)
     for _ in range(max_iter):
         stats = points.groupBy(centres.assign().alias("c")).agg(*[F.avg(f).alias(f) for f in centres.features]).collect()
         new = list(centres.centres)
         for r in stats:
             new[r["c"]] = tuple(float(r[f]) for f in centres.features)
+        empty = sorted(set(range(k)) - {r["c"] for r in stats})
+        if empty:
+            far = (
+                points.select(centres.min_sq_distance().alias("__d"), *centres.features)
+                .where(F.col("__d") > 0)
+                .orderBy(F.desc("__d"))
+                .limit(len(empty))
+                .collect()
+            )
+            if not far:
+                return _ordered(centres.features, new)
+            for i, r in zip(empty, far):
+                new[i] = tuple(float(r[f]) for f in centres.features)
+            centres = _ordered(centres.features, new)
+            continue
         nxt = _ordered(centres.features, new)
-        if nxt.centres == centres.centres or len(stats) < k:
+        if nxt.centres == centres.centres:
             return nxt
         centres = nxt
     return centres

@@ -143,6 +143,19 @@ def test_kmeans_on_separated_points(spark):
     assert spark.createDataFrame([(1.0, 0.0)], "x double, y double").select(tie.assign()).first()[0] == 0
 
 
+def test_lloyd_polish_moves_an_empty_centre_to_the_farthest_row(spark):
+    from estateflow.operators.clustering import lloyd_polish
+
+    pts = spark.createDataFrame(
+        [(0.0, 0.0), (0.0, 1.0), (10.0, 0.0), (10.0, 1.0), (20.0, 0.0), (20.0, 1.0)], "x double, y double"
+    )
+    start = Centres(["x", "y"], [(0.0, 0.5), (10.0, 0.5), (100.0, 100.0)])
+    got = lloyd_polish(pts, start)
+    assert got.centres == [(0.0, 0.5), (10.0, 0.5), (20.0, 0.5)]
+    sizes = {r["c"]: r["n"] for r in pts.groupBy(got.assign().alias("c")).count().withColumnRenamed("count", "n").collect()}
+    assert sizes == {0: 2, 1: 2, 2: 2}
+
+
 def test_p_values_match_known_values():
     assert t_two_sided_p(2.228138851986, 10) == pytest.approx(0.05, abs=1e-9)
     assert f_upper_p(4.964602743730, 1, 10) == pytest.approx(0.05, abs=1e-9)
