@@ -150,15 +150,37 @@ def order_statistics(
     return sorted(rows, key=lambda r: r["t"])
 
 
+# Largest finite double; infinite bracket ends are clamped to it.
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
+def _bucket(v, lo, hi, buckets: int):
+    """Equal-width bucket (0 to buckets - 1) of ``v`` in the bracket [lo, hi].
+
+    Non-decreasing in ``v``, with lo always in the first bucket and hi in the last, so each
+    round separates the bracket's ends. A finite range uses (v - lo) / (hi - lo); a range
+    that is infinite, or overflows, is measured on halved bounds clamped to finite values.
+    """
+    vd, lod, hid = v.cast("double"), lo.cast("double"), hi.cast("double")
+    width = hid - lod
+    finite = ~F.isnan(width) & (width < F.lit(float("inf")))
+    lo_c = F.greatest(F.least(lod, F.lit(_MAX_DOUBLE)), F.lit(-_MAX_DOUBLE))
+    hi_c = F.greatest(F.least(hid, F.lit(_MAX_DOUBLE)), F.lit(-_MAX_DOUBLE))
+    ratio = F.when(finite, (vd - lod) / width).otherwise((vd / 2 - lo_c / 2) / (hi_c / 2 - lo_c / 2))
+    ratio = F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))
+    inner = F.least(F.floor(ratio * buckets).cast("long"), F.lit(buckets - 1).cast("long"))
+    return (
+        F.when(v == lo, F.lit(0).cast("long"))
+        .when(v == hi, F.lit(buckets - 1).cast("long"))
+        .otherwise(inner)
+    )
+
+
 def _narrow(vals: DataFrame, state, g: list[str], buckets: int, n_state: int):
     """One pass: keep, per target, the equal-width bucket of its bracket holding the rank."""
     rows = _attach(vals, state, g, n_state)
     v = F.col("__v")
-    width = F.col("hi").cast("double") - F.col("lo").cast("double")
-    bucket = F.least(
-        F.floor((v.cast("double") - F.col("lo").cast("double")) / width * buckets).cast("long"),
-        F.lit(buckets - 1).cast("long"),
-    )
+    bucket = _bucket(v, F.col("lo"), F.col("hi"), buckets)
     hist = (
         rows.where(_in_bracket(v, F.col("lo"), F.col("hi")))
         .select(*g, "t", "k", "below", bucket.alias("b"), v)
@@ -221,9 +243,30 @@ def _rank_pair(p: float, n: int) -> tuple[int, int, float]:
 
 
 def _interpolate(a, b, frac):
+    """a + (b - a) x frac for a <= b; equal ends or a zero fraction give a, and an infinite
+    end gives its limit (NaN only between -inf and +inf)."""
     if a is None or b is None:
         return None
-    return float(a) + (float(b) - float(a)) * frac
+    a, b = float(a), float(b)
+    if a == b or frac == 0:
+        return a
+    if math.isinf(a) or math.isinf(b):
+        return a if not math.isinf(b) else (b if not math.isinf(a) else math.nan)
+    return a + (b - a) * frac
+
+
+def _interpolate_column(a, b, frac):
+    """Column form of :func:`_interpolate`."""
+    inf = F.lit(float("inf"))
+    a_inf, b_inf = (a == inf) | (a == -inf), (b == inf) | (b == -inf)
+    return (
+        F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
+        .when((a == b) | (frac == 0), a)
+        .when(a_inf & b_inf, F.lit(float("nan")))
+        .when(a_inf, a)
+        .when(b_inf, b)
+        .otherwise(a + (b - a) * frac)
+    )
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float]) -> dict:
@@ -282,7 +325,7 @@ def grouped_quantiles(
         pos = F.lit(p) * (F.col("n") - 1)
         frac = pos - F.floor(pos)
         a, b = F.col(str(2 * i)), F.col(str(2 * i + 1))
-        cols.append((a + (b - a) * frac).cast(T.DoubleType()).alias(name))
+        cols.append(_interpolate_column(a, b, frac).cast(T.DoubleType()).alias(name))
     return out.select(*cols)
 
 

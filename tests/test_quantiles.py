@@ -58,3 +58,41 @@ def test_long_values_keep_full_precision(spark):
     got = Q.order_statistics(df, "v", [(0, 0), (1, 25), (2, 50)])
     srt = sorted(x for (x,) in big)
     assert [r["value"] for r in got] == [srt[0], srt[25], srt[50]]
+
+
+def _extreme_values(seed=5):
+    rng = np.random.default_rng(seed)
+    tiny = 5e-324
+    xs = [float(v) for v in rng.normal(size=200)]
+    xs += [float("inf")] * 4 + [float("-inf")] * 3 + [1.7976931348623157e308, -1.7976931348623157e308]
+    xs += [0.0, -0.0, tiny, 2 * tiny, -tiny] * 3
+    return xs
+
+
+def test_narrowing_converges_with_infinite_and_extreme_values(spark, monkeypatch):
+    xs = _extreme_values()
+    df = spark.createDataFrame([(v,) for v in xs], "v double")
+    srt = np.sort(np.array(xs))
+    ks = list(range(0, len(xs), 7)) + [len(xs) - 1]
+    got = Q.order_statistics(df, "v", list(enumerate(ks)), buckets=4, resolve_limit=3)
+    for r in got:
+        assert r["value"] == srt[r["k"]]
+        assert r["n_less"] == int(np.sum(srt < r["value"]))
+        assert r["n_equal"] == int(np.sum(srt == r["value"]))
+
+
+def test_grouped_narrowing_converges_with_infinite_values(spark, monkeypatch):
+    monkeypatch.setattr(Q, "RESOLVE_LIMIT", 3)
+    xs = _extreme_values(seed=9)
+    rows = [("a" if i % 3 else "b", v) for i, v in enumerate(xs)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r for r in Q.grouped_quantiles(df, "x", ["g"], [0.0, 0.1, 0.5, 0.9, 1.0]).collect()}
+    for g in ["a", "b"]:
+        arr = np.sort(np.array([v for gg, v in rows if gg == g]))
+        n = len(arr)
+        for i, p in enumerate([0.0, 0.1, 0.5, 0.9, 1.0]):
+            pos = p * (n - 1)
+            lo, hi = arr[int(np.floor(pos))], arr[int(np.ceil(pos))]
+            want = Q._interpolate(lo, hi, pos - np.floor(pos))
+            assert got[g][f"q{i}"] == pytest.approx(want, nan_ok=True)
+        assert got[g]["q0"] == arr[0] and got[g]["q4"] == arr[-1]
