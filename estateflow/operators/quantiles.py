@@ -166,7 +166,11 @@ def _bucket(v, lo, hi, buckets: int):
     finite = ~F.isnan(width) & (width < F.lit(float("inf")))
     lo_c = F.greatest(F.least(lod, F.lit(_MAX_DOUBLE)), F.lit(-_MAX_DOUBLE))
     hi_c = F.greatest(F.least(hid, F.lit(_MAX_DOUBLE)), F.lit(-_MAX_DOUBLE))
-    ratio = F.when(finite, (vd - lod) / width).otherwise((vd / 2 - lo_c / 2) / (hi_c / 2 - lo_c / 2))
+    # A zero width (distinct longs equal as doubles, or both ends clamped alike) gives null,
+    # which lands inside values in the first bucket; the ends keep their own buckets.
+    ratio = F.when(finite, F.try_divide(vd - lod, width)).otherwise(
+        F.try_divide(vd / 2 - lo_c / 2, hi_c / 2 - lo_c / 2)
+    )
     ratio = F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))
     inner = F.least(F.floor(ratio * buckets).cast("long"), F.lit(buckets - 1).cast("long"))
     return (

@@ -96,3 +96,13 @@ def test_grouped_narrowing_converges_with_infinite_values(spark, monkeypatch):
             want = Q._interpolate(lo, hi, pos - np.floor(pos))
             assert got[g][f"q{i}"] == pytest.approx(want, nan_ok=True)
         assert got[g]["q0"] == arr[0] and got[g]["q4"] == arr[-1]
+
+
+def test_narrowing_separates_longs_that_are_equal_as_doubles(spark):
+    base = 2**62
+    vals = [base + i for i in range(40)] + [base + i for i in range(0, 40, 3)] + [-(2**63), 2**63 - 1]
+    df = spark.createDataFrame([(v,) for v in vals], "v long")
+    srt = sorted(vals)
+    ks = list(range(0, len(vals), 5)) + [len(vals) - 1]
+    got = Q.order_statistics(df, "v", list(enumerate(ks)), buckets=4, resolve_limit=2)
+    assert [r["value"] for r in got] == [srt[k] for k in ks]
