@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.llm.components import connected_components
-from estateflow.llm.similar_sets import link_candidates, shingle_sets
+from estateflow.llm.similar_sets import candidate_clusters, link_clusters, shingle_sets
 from estateflow.llm.texts import list_array, slices
-from estateflow.session import cut_lineage
+from estateflow.session import checked_broadcast, cut_lineage
 
 COUNTERS = 1 << 22
 PART = 1 << 16
@@ -35,14 +35,14 @@ def count_classes(docs: DataFrame, width: int) -> np.ndarray:
         for batch in slices(batches, "text"):
             total += np.bincount((shingle_sets(batch.column(0), width)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         if total.any():
-            parts = total.astype(np.int32).reshape(-1, PART)
+            parts = [p.astype(np.min_scalar_type(p.max())) for p in total.reshape(-1, PART)]
             yield pa.RecordBatch.from_pydict({"part": list(range(len(parts))), "counts": [p.tobytes() for p in parts]})
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+                total[part] = total.get(part, 0) + np.frombuffer(counts, f"u{len(counts) // PART}").astype(np.int64)
         for part, counts in total.items():
             classes = np.minimum(8 * np.log2(1 + counts), 255).astype(np.uint8)
             yield pa.RecordBatch.from_pydict({"part": [part], "counts": [classes.tobytes()]})
@@ -88,15 +88,17 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     document. Returns ``doc_id``, ``n_shingles`` and ``component_id`` for every row.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = cut_lineage(prefixes(docs, width, percent))
+    found = cut_lineage(prefixes(docs, width, percent).withColumn("group", F.xxhash64("prefix", "n_shingles")))
     named = found.where("n_shingles > 0 and doc_id is not null")
-    sets = named.groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix")
+    sets = cut_lineage(
+        named.groupBy("set_key").agg(
+            F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"), F.first("group").alias("group")
+        )
     )
-    sets = cut_lineage(sets.withColumn("group", F.xxhash64("prefix", "size")))
-    groups = sets.groupBy("group").agg(F.min("id").alias("id"), F.first("prefix").alias("prefix"))
-    keys = groups.select("id", F.explode("prefix").alias("key")).unionByName(sets.select("id", F.col("group").alias("key")))
-    links = link_candidates(docs.withColumnRenamed("doc_id", "id"), sets.select("id", "size"), keys, width, percent)
+    leaders, _ = checked_broadcast(sets.groupBy("group").agg(F.min("id").alias("doc_id")).select("doc_id"))
+    of_leaders = named.join(leaders, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("prefix").alias("key"))
+    cluster = candidate_clusters(of_leaders.unionByName(sets.select("id", F.col("group").alias("key"))))
+    links = link_clusters(docs.withColumnRenamed("doc_id", "id"), sets.select("id", "size"), cluster, width, percent)
     component = connected_components(links).withColumnRenamed("node", "id")
     joined = (
         sets.join(component, "id", "left")

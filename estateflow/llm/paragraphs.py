@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estateflow.llm.components import connected_components
-from estateflow.llm.similar_sets import IN_WORD, link_candidates, sets_of_codes, word_codes
+from estateflow.llm.similar_sets import IN_WORD, candidate_clusters, link_clusters, sets_of_codes, word_codes
 from estateflow.llm.texts import byte_table, list_array, slices, text_buffer
-from estateflow.session import cut_lineage
+from estateflow.session import checked_broadcast, cut_lineage
 
 WIDTH = 5
 PERCENT = 80
-# Lines and sentences are joined until a paragraph has this many words; what is left of a text is not compared.
-PARAGRAPH_WORDS = 12
+# A line or sentence with fewer words may be joined with the next one to a paragraph.
+SENTENCE_WORDS = 12
 # Repeated paragraphs in a row count as a passage from this many words on.
-PASSAGE_WORDS = 30
+PASSAGE_WORDS = 20
 BAND_ROWS = 3
 RECALL = 0.98
 SENTENCE_END = byte_table(b".!?")
@@ -37,10 +37,11 @@ def bands_for(percent: int = PERCENT, rows: int = BAND_ROWS, recall: float = REC
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** rows))
 
 
-def cut_paragraphs(texts: pa.Array, starts: np.ndarray) -> dict[str, np.ndarray]:
+def cut_paragraphs(texts: pa.Array, code: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     """Paragraphs of all texts: text number, first and last word, start and end in code points.
 
-    ``starts`` says where each text's words start among all words.
+    ``code`` has a hash per word, and ``starts`` says where each text's words start.
+    Paragraphs of fewer than six words are left out.
     """
     data, at = text_buffer(texts)
     inside = IN_WORD[data]
@@ -51,15 +52,14 @@ def cut_paragraphs(texts: pa.Array, starts: np.ndarray) -> dict[str, np.ndarray]
     line = np.cumsum((data == 10) | edge[:-1]) if len(data) else np.zeros(0, np.int64)
     line_end = np.append(line[first[1:]] != line[last[:-1]], True)[: len(last)]
     stop = np.flatnonzero(SENTENCE_END[data[last]] | line_end)
-    chosen, begin = [], 0
-    over = np.isin(stop + 1, starts)  # the last word of a text
-    for word, ends_text in zip(stop.tolist(), over.tolist()):
-        if word + 1 - begin >= PARAGRAPH_WORDS:
-            chosen.append((begin, word))
-            begin = word + 1
-        elif ends_text:
-            begin = word + 1
-    a, b = np.array(chosen, np.int64).reshape(-1, 2).T
+    # Whether a paragraph ends with a sentence depends on that sentence alone, so that the
+    # same passage is cut alike wherever it stands.
+    length = np.diff(np.append(-1, stop))
+    ends_text = np.isin(stop + 1, starts)
+    stop = stop[(length >= SENTENCE_WORDS) | (code[stop] & np.uint64(1) == 1) | ends_text]
+    begin = np.append(0, stop[:-1] + 1)[: len(stop)]
+    kept = stop + 1 - begin >= WIDTH + 1
+    a, b = begin[kept], stop[kept]
     characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     text = np.searchsorted(starts, a, "right") - 1
     before = characters[at[text]]
@@ -74,7 +74,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in slices(batches, "text"):
             code, at = word_codes(batch.column("text"))
-            found = cut_paragraphs(batch.column("text"), at)
+            found = cut_paragraphs(batch.column("text"), code, at)
             n = len(found["text"])
             # Words between paragraphs are left out of both.
             word_at = np.column_stack([found["first"], found["last"] + 1]).reshape(-1)
@@ -112,16 +112,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     found = cut_lineage(paragraphs(docs))
-    keys = found.select("id", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
-    keys = cut_lineage(keys.join(hubs, "key").select("id", "key").distinct())
+    cluster = cut_lineage(candidate_clusters(found.select("id", F.explode("bands").alias("key"))))
 
     # One occurrence of each candidate is enough to compare its text.
-    one = found.join(keys.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "start", "end", "size")).alias("at"))
+    candidates, _ = checked_broadcast(cluster.select("id"))
+    one = found.join(candidates, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "start", "end", "size")).alias("at"))
     one = cut_lineage(one.select("id", "at.*"))
     length = (F.col("end") - F.col("start")).cast("int")
-    texts = docs.join(one, "doc_id").select("id", F.substring("text", F.col("start").cast("int") + 1, length).alias("text"))
-    links = link_candidates(texts, one.select("id", "size"), keys, WIDTH, PERCENT)
+    texts = docs.join(checked_broadcast(one)[0], "doc_id").select("id", F.substring("text", F.col("start").cast("int") + 1, length).alias("text"))
+    links = link_clusters(texts, one.select("id", "size"), cluster, WIDTH, PERCENT)
     component = connected_components(links).withColumnRenamed("node", "id")
 
     found = found.select("doc_id", "id", "start", "end", "n_words").join(component, "id", "left").withColumn("component_id", F.coalesce("component", "id"))

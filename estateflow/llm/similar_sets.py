@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from estateflow.llm.components import connected_components
 from estateflow.llm.texts import WHITE_SPACE, byte_table, gather, words
+from estateflow.session import checked_broadcast, cut_lineage
 
 IN_WORD = ~byte_table(WHITE_SPACE)
 # Shingles per block; one task holds two blocks.
@@ -102,17 +103,25 @@ def link_sets(shingles: np.ndarray, at: np.ndarray, block: np.ndarray, percent:
     return np.array([top(i) for i in range(n)], np.int64)
 
 
-def link_candidates(texts: DataFrame, sizes: DataFrame, keys: DataFrame, width: int, percent: int) -> DataFrame:
+def candidate_clusters(keys: DataFrame) -> DataFrame:
+    """Clusters of rows that are joined by keys, as ``id`` and ``component``.
+
+    ``keys`` has ``id`` (long) and ``key``. Keys of one row alone are dropped by a first
+    aggregation, so only rows that have a partner are joined.
+    """
+    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
+    shared, _ = checked_broadcast(cut_lineage(shared))
+    return connected_components(keys.join(shared, "key").select("a", F.col("id").alias("b"))).withColumnRenamed("node", "id")
+
+
+def link_clusters(texts: DataFrame, sizes: DataFrame, cluster: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all texts whose sets are at least ``percent`` alike.
 
-    ``texts`` has ``id`` (long) and ``text``, ``sizes`` has ``id`` and ``size`` of its set.
-    ``keys`` has ``id`` and ``key``; two texts that are alike must be joined by keys. Links
-    may run over other texts that are alike, so that components are exact but not every
-    pair is listed.
+    ``texts`` has ``id`` and ``text``, ``sizes`` has ``id`` and ``size`` of its set; two texts
+    that are alike must be in one of the clusters. Links may run over other texts that are
+    alike, so that components are exact but not every pair is listed.
     """
-    hubs = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
-    cluster = connected_components(keys.join(hubs, "key").select("a", F.col("id").alias("b")))
-    cluster = cluster.withColumnRenamed("node", "id").join(sizes, "id")
+    cluster = cluster.join(sizes, "id")
 
     # Sets can only be alike if the smaller has at least ``percent`` of the larger's size.
     # Bands of sizes are as wide as that, so partners lie in one band or in neighbours. A
@@ -126,7 +135,7 @@ def link_candidates(texts: DataFrame, sizes: DataFrame, keys: DataFrame, width:
     smaller = volume.select("component", (F.col("band") + 1).alias("band"), F.col("blocks").alias("last_blocks"))
     volume = volume.join(larger, ["component", "band"], "left").join(smaller, ["component", "band"], "left").fillna(0)
     cluster = cluster.join(volume, ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    members = texts.join(cluster, "id")
+    members = texts.join(checked_broadcast(cut_lineage(cluster))[0], "id")
 
     # A cell holds two blocks: of one band, or of a band and the next larger one.
     def cells(low, i, high, j):

@@ -25,12 +25,12 @@ from estateflow.llm.shared_files import open_read, write_once
 from estateflow.llm.texts import gather, segments, slices
 
 # Ids per shard. A document is never divided, so one that is longer has its own shard.
-SHARD_IDS = 8_000_000
+SHARD_IDS = 3_000_000
 ROUNDS = 4
 RULES_PER_ROUND = 4096
 LEAST_COUNT = 64
 # Words whose ids a worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 MAGIC = b"REPAIR1\n"
 
 
