@@ -12,6 +12,8 @@ there are, never which links are found.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -23,7 +25,7 @@ from estateflow.llm.similar_sets import candidate_clusters, link_clusters, shing
 from estateflow.llm.texts import list_array, slices
 from estateflow.session import checked_broadcast, cut_lineage
 
-COUNTERS = 1 << 22
+COUNTERS = 1 << 23
 PART = 1 << 16
 
 
@@ -96,7 +98,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         )
     )
     leaders, _ = checked_broadcast(sets.groupBy("group").agg(F.min("id").alias("doc_id")).select("doc_id"))
-    of_leaders = named.join(leaders, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("prefix").alias("key"))
+    # Sets that are alike are also similar in size, so a shingle only joins sets of one band
+    # of sizes and the next. That keeps common shingles from joining unlike documents.
+    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9))
+    of_leaders = named.join(leaders, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("prefix").alias("shingle"), F.array(band, band + 1).alias("bands"))
+    of_leaders = of_leaders.select("id", "shingle", F.explode("bands").alias("band")).select("id", F.xxhash64("shingle", "band").alias("key"))
     cluster = candidate_clusters(of_leaders.unionByName(sets.select("id", F.col("group").alias("key"))))
     links = link_clusters(docs.withColumnRenamed("doc_id", "id"), sets.select("id", "size"), cluster, width, percent)
     component = connected_components(links).withColumnRenamed("node", "id")

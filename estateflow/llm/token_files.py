@@ -25,12 +25,12 @@ from estateflow.llm.shared_files import open_read, write_once
 from estateflow.llm.texts import gather, segments, slices
 
 # Ids per shard. A document is never divided, so one that is longer has its own shard.
-SHARD_IDS = 3_000_000
+SHARD_IDS = 2_000_000
 ROUNDS = 4
 RULES_PER_ROUND = 4096
 LEAST_COUNT = 64
 # Words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 MAGIC = b"REPAIR1\n"
 
 
@@ -214,7 +214,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 save_shard(out, names, np.concatenate(ids), end_id)
             return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "path": [path], "n_docs": [len(names)], "n_ids": [size]})
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             values, at = encoder.encode(batch.column("text"))
             names += batch.column("doc_id").to_pylist()
             ids.append(np.insert(values + 1, at[1:], 0))
