@@ -50,8 +50,8 @@ def acquire_wide_table_from_database(
 
 
 def quarantine_unmatched(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Records that the wide table loses, with the reason, saved next to the wide table."""
+    """Records that the wide table loses, with the reason, found anew and saved on every run."""
     root = root or job_dir(spark, "wide_table_quarantine", tables_dir)
     return materialise(
-        spark, root, lambda: unmatched_records(read_parcels(spark, tables_dir), read_records(spark, tables_dir))
+        spark, root, lambda: unmatched_records(read_parcels(spark, tables_dir), read_records(spark, tables_dir)), refresh=True
     )

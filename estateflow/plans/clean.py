@@ -18,7 +18,7 @@ from estateflow.operators.features import YearBins, add_abs_error, add_age, add_
 from estateflow.operators.missing import SparsityPruner, fill_defaults, fit_sparsity_pruner
 from estateflow.operators.outliers import SequentialFences, fit_sequential_fences
 from estateflow.plans.acquire import acquire_wide_table
-from estateflow.session import cut_lineage, job_dir, write_table
+from estateflow.session import cut_lineage, job_dir
 from estateflow.sources.saved_copy import latest_complete, materialise, read_state, save_state
 
 # Land-use codes of single-family style residences kept for the study.
@@ -161,20 +161,26 @@ def clean(wide: DataFrame) -> CleanRun:
     return CleanRun(out, pruner, fences, bins, rows, cols)
 
 
-def clean_wide_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the raw tables to the written cleaned table, returned read back."""
-    run = clean(acquire_wide_table(spark, tables_dir))
-    out_dir = out_dir or job_dir(spark, "cleaned_table", tables_dir) + "/latest"
-    return write_table(run.table, out_dir)
+def cleaned_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the cleaned copies made from the newest wide table are kept."""
+    acquire_wide_table(spark, tables_dir)
+    source = latest_complete(spark, job_dir(spark, "wide_table", tables_dir))
+    return f"{job_dir(spark, 'cleaned_table_copy', tables_dir)}/{source.rsplit('/', 1)[-1]}"
+
+
+def cleaned_version(spark: SparkSession, tables_dir: str) -> str:
+    """Name of the newest cleaned copy (built if missing); copies derived from it are kept under it."""
+    cleaned_table(spark, tables_dir)
+    return "/".join(latest_complete(spark, cleaned_root(spark, tables_dir)).rsplit("/", 2)[-2:])
 
 
 def cleaned_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
     """The cleaned study table, served from its saved copy (built on first use or refresh).
 
-    A build also saves the run's fitted state (stage counts, pruning thresholds, fences,
+    A new version of the wide table makes a new copy. A build also saves the run's fitted state (stage counts, pruning thresholds, fences,
     year bands) beside the copy, keyed by the copy's version.
     """
-    root = job_dir(spark, "cleaned_table_copy", tables_dir)
+    root = cleaned_root(spark, tables_dir)
     runs: list[CleanRun] = []
 
     def build() -> DataFrame:
@@ -190,7 +196,7 @@ def cleaned_table(spark: SparkSession, tables_dir: str, refresh: bool = False) -
 def cleaning_run_state(spark: SparkSession, tables_dir: str) -> dict:
     """The fitted state saved with the newest cleaned copy; the copy is rebuilt when its
     state is missing (a copy from a stopped run, or from before states were saved)."""
-    root = job_dir(spark, "cleaned_table_copy", tables_dir)
+    root = cleaned_root(spark, tables_dir)
     version = latest_complete(spark, root)
     text = None if version is None else read_state(spark, root, version)
     if text is None:

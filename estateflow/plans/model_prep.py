@@ -24,7 +24,7 @@ from estateflow.operators.quantiles import grouped_quantiles
 from estateflow.operators.relational import decode_codes, join_records, located
 from estateflow.operators.scaling import AffineScaler, fit_minmax, fit_standard
 from estateflow.operators.splits import stratified_three_way_split, three_way_split
-from estateflow.plans.clean import DEFAULT_FILLS, filter_land_use, filter_ranges, cleaned_table
+from estateflow.plans.clean import DEFAULT_FILLS, cleaned_table, cleaned_version, filter_land_use, filter_ranges
 from estateflow.session import job_dir, new_run_dir, write_table
 from estateflow.sources.saved_copy import has_state, latest_complete, materialise, read_state, save_state
 from estateflow.sources.tables import read_lookups, read_parcels, read_records
@@ -57,8 +57,8 @@ DEFAULT_FEATURES = SCALED_COLUMNS + ["built_before_1970", "built_after_2000", "c
 
 
 def split_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned rows with a seeded 56/24/20 ``split`` column, from its saved copy."""
-    root = job_dir(spark, "three_way_split", tables_dir)
+    """The newest cleaned rows with a seeded 56/24/20 ``split`` column, from its saved copy."""
+    root = f"{job_dir(spark, 'three_way_split', tables_dir)}/{cleaned_version(spark, tables_dir)}"
     return materialise(spark, root, lambda: three_way_split(cleaned_table(spark, tables_dir), SEED))
 
 
@@ -222,7 +222,7 @@ def model_ready_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table is served from its newest complete copy; a copy is only served once its
     fitted state has been saved too.
     """
-    root = job_dir(spark, "model_ready_copy", tables_dir)
+    root = f"{job_dir(spark, 'model_ready_copy', tables_dir)}/{cleaned_version(spark, tables_dir)}"
     existing = latest_complete(spark, root)
     if existing is not None and not has_state(spark, root, existing):
         existing = None
@@ -236,7 +236,7 @@ def model_ready_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def saved_preparation(spark: SparkSession, tables_dir: str) -> Preparation:
     """The fitted state saved with the newest model-ready table (built if missing)."""
-    root = job_dir(spark, "model_ready_copy", tables_dir)
+    root = f"{job_dir(spark, 'model_ready_copy', tables_dir)}/{cleaned_version(spark, tables_dir)}"
     model_ready_splits(spark, tables_dir)
     return Preparation.from_json(read_state(spark, root, latest_complete(spark, root)))
 
@@ -244,10 +244,9 @@ def saved_preparation(spark: SparkSession, tables_dir: str) -> Preparation:
 def split_by_los_angeles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready rows labelled by area, each area also written as its own output."""
     df = model_ready_splits(spark, tables_dir)
-    labelled = df.select(
-        "prediction_id",
-        "split",
-        F.when(F.col("county_Los_Angeles") == 1, F.lit("los_angeles")).otherwise(F.lit("other")).alias("area"),
+    labelled = df.withColumn(
+        "area",
+        F.when(F.col("county_Los_Angeles") == 1, F.lit("los_angeles")).otherwise(F.lit("other")),
     )
     out = new_run_dir(spark, "split_by_area")
     labelled.write.partitionBy("area").parquet(out)

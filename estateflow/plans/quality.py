@@ -48,9 +48,9 @@ CSV_PREVIEW = [
 ]
 
 
-def acquire_wide_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide table served from its saved copy (built on first use)."""
-    return acquire_wide_table(spark, tables_dir).select(*WIDE_PREVIEW)
+def acquire_wide_table_query(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
+    """The wide table served from its saved copy (built on first use or refresh)."""
+    return acquire_wide_table(spark, tables_dir, refresh).select(*WIDE_PREVIEW)
 
 
 def clean_wide_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from estateflow.operators.encoding import fit_one_hot
+from estateflow.session import new_run_dir
 from estateflow.sources.csv_io import read_csv_table, write_csv_table
 from estateflow.sources.saved_copy import complete_versions, materialise
 from estateflow.streaming import jobs
@@ -117,3 +119,39 @@ def test_wide_table_from_conformed_tables_equals_file_wide_table(spark, data_roo
     want = build_wide_table(spark, tables)
     assert got.schema == want.schema
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_records_count_once_however_late(spark):
+    """A first delivery 30 days behind the newest record, and its repeat after a restart."""
+    run = new_run_dir(spark, "late_test")
+    newest, late = "2017-09-30 00:00:00", "2017-08-30 00:00:00"
+    for k, batch in enumerate([[(1, newest)], [(2, late), (1, newest)], [(2, late), (3, late)]]):
+        rows = spark.createDataFrame(batch, "id long, at string").selectExpr(
+            "id", "id AS parcelid", "0.1D AS logerror", "DATE'2017-08-01' AS transactiondate", "CAST(at AS timestamp) AS loaded_at"
+        )
+        rows.write.parquet(f"{run}/landing/inc-{k}")
+        jobs.start_distinct_records(spark, f"{run}/landing/inc-*", f"{run}/sink", f"{run}/ckpt").awaitTermination()
+    assert sorted(r.id for r in spark.read.parquet(f"{run}/sink").collect()) == [1, 2, 3]
+
+
+def test_late_cutoff_is_in_utc_in_every_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        at = "SELECT DATE'2017-03-01' AS transactiondate, explode(array(TIMESTAMP'2017-03-31 00:00:00Z', TIMESTAMP'2017-03-31 00:00:01Z')) AS loaded_at"
+        assert [r[0] for r in spark.sql(at).select(jobs.is_late()).collect()] == [False, True]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_csv_keeps_texts_like_the_null_marker(spark):
+    folder = new_run_dir(spark, "csv_marker")
+    texts = ["\\N", "\\\\N", "\\", None, "", "a\\N"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    write_csv_table(df, folder)
+    assert [r.t for r in read_csv_table(spark, folder, df.schema).orderBy("i").collect()] == texts
+
+
+def test_indicators_for_many_levels(spark):
+    fitted = fit_one_hot(spark.range(1001).selectExpr("id", "id AS level"), ["level"])
+    assert len(fitted.columns()) == 1001
