@@ -10,7 +10,7 @@ import pytest
 
 from estateflow.llm import archives, decontamination, embeddings, jaccard, language, main_text, paragraphs, pieces, secrets, token_files
 from estateflow.llm.components import connected_components
-from estateflow.session import work_root
+from estateflow.session import new_run_dir, work_root
 
 DOCS = "doc_id long, text string, secrets string, passages int, part string"
 ODD = [None, "", "   ", "\n", "A.", "word " * 3000, "ein Satz über Äpfel,", "\x00 odd \x85 é́ 日本語😀", "same text here", "same text here"]
@@ -62,7 +62,7 @@ def test_token_files_give_back_the_library_s_ids(spark):
     rng = random.Random(4)
     bits = ["don't", "'s", "''s", "a", "B", "é", "1", "23", " ", "\n", "<|endoftext|>", "|", ">", "́", "ΑΣ ", "-", "&&", "the cat "]
     texts = ODD + ["".join(rng.choice(bits) for _ in range(rng.randint(0, 60))) for _ in range(2000)]
-    shards = token_files.write_token_files(spark.createDataFrame(rows(texts), DOCS), f"{work_root(spark)}/token-test-{rng.random()}", model("word_bpe_49k.json"), end_id=1)
+    shards = token_files.write_token_files(spark.createDataFrame(rows(texts), DOCS), new_run_dir(spark, "token-test"), model("word_bpe_49k.json"), end_id=1)
     found = sorted(token_files.read_token_files(shards).collect(), key=lambda r: r.doc_id)
     start = 0
     for r, text in zip(found, texts, strict=True):
@@ -236,7 +236,7 @@ def test_empty_tables(spark):
         embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")),
         main_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")),
     ]
-    folder = f"{work_root(spark)}/empty-{random.random()}"
+    folder = new_run_dir(spark, "empty-test")
     results.append(token_files.read_token_files(token_files.write_token_files(docs, folder, model("word_bpe_49k.json"), end_id=1)))
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     results.append(archives.read_archives(archives.write_archives(pages, archives.archive_folder(spark, work_root(spark)))))
