@@ -1,71 +1,31 @@
-"""Tail probabilities of Student's t and Fisher's F distributions.
+"""p-values of Student's t and Fisher's F statistics.
 
-Spark computes the test statistics; these scalar helpers turn one statistic into a
-p-value on the driver. Both rest on the regularized incomplete beta function,
-evaluated with a continued fraction (modified Lentz method).
+Spark computes a statistic from the data; these helpers look up its tail probability once
+per result, in the ``commons-math3`` library that ships with Spark.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import SparkSession
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
 
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_two_sided_p(t: float | None, df: float | None) -> float | None:
+def t_two_sided_p(spark: SparkSession, t: float | None, df: float | None) -> float | None:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or not (df > 0) or math.isnan(t):
+    if t is None or df is None or not df > 0 or math.isnan(t):
         return None
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    known = spark.sparkContext._jvm.org.apache.commons.math3.distribution
+    return 2 * known.TDistribution(float(df)).cumulativeProbability(-abs(float(t)))
 
 
-def f_upper_p(f: float | None, d1: float | None, d2: float | None) -> float | None:
+def f_upper_p(spark: SparkSession, f: float | None, d1: float | None, d2: float | None) -> float | None:
     """P(F >= f) for Fisher's F with (d1, d2) degrees of freedom."""
     if f is None or d1 is None or d2 is None or not (d1 > 0 and d2 > 0) or math.isnan(f):
         return None
     if f <= 0:
         return 1.0
-    if math.isinf(f):
-        return 0.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    known = spark.sparkContext._jvm.org.apache.commons.math3.distribution
+    # 1 / F has the F distribution with swapped degrees of freedom, whose lower tail keeps
+    # the digits of very small probabilities.
+    return known.FDistribution(float(d2), float(d1)).cumulativeProbability(1 / float(f))

@@ -67,15 +67,20 @@ def _ordered(features: list[str], centres) -> Centres:
 
 
 def lloyd_polish(points: DataFrame, centres: Centres, max_iter: int = MAX_ITER) -> Centres:
-    """Exact Lloyd rounds until each centre is the mean of the rows nearest to it.
+    """Exact Lloyd rounds until no row changes its centre.
 
-    A centre left without rows moves to the row farthest from its nearest centre (a
-    distributed top-n over at most k rows), which lowers the inertia, and the rounds go on,
-    so the result has no empty cluster when there are at least k distinct rows.
+    Then each centre is the mean of the rows nearest to it, whatever order the rows were
+    summed in. A centre left without rows moves to the row farthest from its nearest centre
+    (a distributed top-n over at most k rows), which lowers the inertia, and the rounds go
+    on, so the result has no empty cluster when there are at least k distinct rows.
     """
     k = len(centres.centres)
+    before = None
     for _ in range(max_iter):
-        stats = points.groupBy(centres.assign().alias("c")).agg(*[F.avg(f).alias(f) for f in centres.features]).collect()
+        moved = F.lit(1) if before is None else (before != centres.assign()).cast("int")
+        stats = points.groupBy(centres.assign().alias("c")).agg(F.sum(moved).alias("moved"), *[F.avg(f).alias(f) for f in centres.features]).collect()
+        if not any(r["moved"] for r in stats):
+            return centres
         new = list(centres.centres)
         for r in stats:
             new[r["c"]] = tuple(float(r[f]) for f in centres.features)
@@ -92,21 +97,28 @@ def lloyd_polish(points: DataFrame, centres: Centres, max_iter: int = MAX_ITER)
                 return _ordered(centres.features, new)
             for i, r in zip(empty, far):
                 new[i] = tuple(float(r[f]) for f in centres.features)
-            centres = _ordered(centres.features, new)
-            continue
-        nxt = _ordered(centres.features, new)
-        if nxt.centres == centres.centres:
-            return nxt
-        centres = nxt
+        # Centres are numbered anew in each round, so the old numbers are translated.
+        number = sorted(range(k), key=lambda i: new[i])
+        before = None if empty else F.array(*[F.lit(number.index(i)) for i in range(k)])[centres.assign()]
+        centres = _ordered(centres.features, new)
     return centres
 
 
 def fit_kmeans(df: DataFrame, features: list[str], k: int, seed: int = 123, max_iter: int = MAX_ITER) -> Centres:
     """Fit k centres on rows with every feature present."""
+    return fit_points(kmeans_points(df, features), features, k, seed, max_iter)
+
+
+def kmeans_points(df: DataFrame, features: list[str]) -> DataFrame:
+    """The features alone of rows that have them all, written once for the many passes of a fit."""
     cond = F.lit(True)
     for f in features:
         cond = cond & F.col(f).isNotNull() & ~F.isnan(f)
-    points = cut_lineage(df.select(*[F.col(f).cast("double").alias(f) for f in features]).where(cond))
+    return cut_lineage(df.select(*[F.col(f).cast("double").alias(f) for f in features]).where(cond))
+
+
+def fit_points(points: DataFrame, features: list[str], k: int, seed: int = 123, max_iter: int = MAX_ITER) -> Centres:
+    """Fit k centres on the result of :func:`kmeans_points`."""
     if k == 1:
         r = points.agg(*[F.avg(f).alias(f) for f in features]).first()
         return Centres(features, [tuple(float(r[f]) for f in features)])

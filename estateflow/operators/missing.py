@@ -131,8 +131,8 @@ def column_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
     """Most frequent non-null value per column, the lowest value on a tie.
 
     Columns of one type are stacked as (column, value) rows and counted with a single
-    distributed ``groupBy``; the winner per column is a ``max`` over (count, -value)
-    structs, which aggregates partially map-side, so a hot value or a column's distinct
+    distributed ``groupBy``; the winner per column is the first by falling count
+    and rising value, which aggregates partially map-side, so a hot value or a column's distinct
     values never meet in one task. A column with no value gets None.
     """
     by_type: dict[str, list[str]] = {}
@@ -153,9 +153,9 @@ def column_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
             .groupBy("column_name", "v")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        best = counts.groupBy("column_name").agg(F.max(F.struct(F.col("n"), (-F.col("v")).alias("neg_v"))).alias("b"))
+        best = counts.groupBy("column_name").agg(F.min_by("v", F.struct(-F.col("n"), F.col("v"))).alias("mode"))
         for r in best.collect():
-            out[r["column_name"]] = -r["b"]["neg_v"]
+            out[r["column_name"]] = r["mode"]
     return out
 
 

@@ -85,7 +85,7 @@ def correlation_tests(spark: SparkSession, df: DataFrame, target: str, variables
         t = p = None
         if r is not None and n > 2:
             t = math.copysign(math.inf, r) if abs(r) >= 1 else r * math.sqrt((n - 2) / (1 - r * r))
-            p = t_two_sided_p(t, n - 2)
+            p = t_two_sided_p(spark, t, n - 2)
         out.append((row["variable"], int(n), r, t, p))
     return spark.createDataFrame(out, "variable string, n bigint, r double, t_stat double, p_value double")
 
@@ -107,7 +107,7 @@ def welch_t_test(spark: SparkSession, df: DataFrame, group_a: Column, value: str
         if sa + sb > 0:
             t = (r["mean_a"] - r["mean_b"]) / math.sqrt(sa + sb)
             dof = (sa + sb) ** 2 / (sa**2 / (r["n_a"] - 1) + sb**2 / (r["n_b"] - 1))
-            p = t_two_sided_p(t, dof)
+            p = t_two_sided_p(spark, t, dof)
     return spark.createDataFrame(
         [(int(r["n_a"]), int(r["n_b"]), r["mean_a"], r["mean_b"], t, dof, p)],
         "n_a bigint, n_b bigint, mean_a double, mean_b double, t_stat double, df double, p_value double",
@@ -133,7 +133,7 @@ def one_way_anova(spark: SparkSession, df: DataFrame, group: str, value: str) ->
         ssw = sum(r["n"] * r["var"] for r in per)
         if ssw > 0:
             f = (ssb / (k - 1)) / (ssw / (n - k))
-            p = f_upper_p(f, k - 1, n - k)
+            p = f_upper_p(spark, f, k - 1, n - k)
     return spark.createDataFrame(
         [(k, int(n), f, p)], "clusters_present int, rows bigint, f_stat double, p_value double"
     )

@@ -157,7 +157,7 @@ def clean(wide: DataFrame) -> CleanRun:
     derived = add_ratios(add_age(kept))
     bins = fit_year_bins(derived)
     out = order_columns(add_abs_error(bins.transform(derived)))
-    cols["outliers"] = len(out.columns)
+    cols["outliers"] = len(kept.columns)
     return CleanRun(out, pruner, fences, bins, rows, cols)
 
 

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estateflow.operators.clustering import Centres, fit_kmeans, inertia
-from estateflow.operators.scaling import fit_minmax
+from estateflow.operators.clustering import Centres, fit_kmeans, fit_points, inertia, kmeans_points
+from estateflow.operators.scaling import AffineScaler, fit_minmax
 from estateflow.operators.stats import one_way_anova
-from estateflow.plans.clean import cleaned_table
+from estateflow.plans.clean import cleaned_table, cleaned_version
 from estateflow.plans.model_prep import (
     CLUSTER_FEATURES,
     CLUSTER_K,
     SEED,
-    fit_scaled,
     model_ready_splits,
-    split_cleaned,
+    scaled_splits,
 )
-from estateflow.session import cut_lineage
+from estateflow.session import cut_lineage, job_dir
+from estateflow.sources.saved_copy import fitted_copy
 
 # Default fixed centres on scaled (latitude, longitude, age), cluster 0 to 3.
 FIXED_CENTRES = [(0.25, 0.25, 0.25), (0.25, 0.75, 0.75), (0.75, 0.25, 0.75), (0.75, 0.75, 0.25)]
@@ -36,42 +38,50 @@ def scaled_features(spark: SparkSession, tables_dir: str):
     return scaler.transform(rows), scaler
 
 
-def _fit(spark: SparkSession, tables_dir: str):
-    scaled, scaler = scaled_features(spark, tables_dir)
-    scaled = cut_lineage(scaled)
-    centres = fit_kmeans(scaled, CLUSTER_FEATURES, CLUSTER_K, SEED)
-    return scaled, scaler, centres
+def clustered_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, AffineScaler, Centres]:
+    """Cleaned rows with their cluster, the scaler and the centres, all of one saved fit.
+
+    Holds the scaled features, the same in original units (``_orig``), the errors and
+    ``clusters``. Every query about the clusters reads it, so they always agree.
+    """
+    root = f"{job_dir(spark, 'clustered_rows', tables_dir)}/{cleaned_version(spark, tables_dir)}"
+
+    def build() -> tuple[DataFrame, str]:
+        scaled, scaler = scaled_features(spark, tables_dir)
+        points = cut_lineage(scaled.select("prediction_id", *CLUSTER_FEATURES, "logerror", "abs_logerror"))
+        centres = fit_points(points, CLUSTER_FEATURES, CLUSTER_K, SEED)
+        original = {f"{f}_orig": F.col(f) * scaler.scale[f] + scaler.offset[f] for f in CLUSTER_FEATURES}
+        state = {"scaler": scaler.to_json(), "centres": centres.to_json()}
+        return points.withColumns(original).withColumn("clusters", centres.assign()), json.dumps(state)
+
+    rows, state = fitted_copy(spark, root, build)
+    state = json.loads(state)
+    return rows, AffineScaler.from_json(state["scaler"]), Centres.from_json(state["centres"])
 
 
 def kmeans_cluster_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clustered row's k-means cluster (0 to 3, numbered by sorted centre)."""
-    scaled, _, centres = _fit(spark, tables_dir)
-    return scaled.select("prediction_id", centres.assign().alias("clusters"))
+    return clustered_rows(spark, tables_dir)[0].select("prediction_id", "clusters")
 
 
-def centres_table(spark: SparkSession, scaled: DataFrame, scaler, centres: Centres) -> DataFrame:
-    sizes = {r["c"]: r["n"] for r in scaled.groupBy(centres.assign().alias("c")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = []
+def kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k-means centres in scaled and original units, with their row counts."""
+    rows, scaler, centres = clustered_rows(spark, tables_dir)
+    sizes = {r["clusters"]: r["count"] for r in rows.groupBy("clusters").count().collect()}
+    table = []
     for i, c in enumerate(centres.centres):
-        orig = [c[j] * scaler.scale[f] + scaler.offset[f] for j, f in enumerate(CLUSTER_FEATURES)]
-        rows.append((i, *c, *orig, int(sizes.get(i, 0))))
+        orig = [x * scaler.scale[f] + scaler.offset[f] for x, f in zip(c, CLUSTER_FEATURES)]
+        table.append((i, *c, *orig, sizes.get(i, 0)))
     return spark.createDataFrame(
-        rows,
+        table,
         "cluster int, latitude double, longitude double, age double, "
         "latitude_orig double, longitude_orig double, age_orig double, rows bigint",
     )
 
 
-def kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The k-means centres in scaled and original units, with their row counts."""
-    scaled, scaler, centres = _fit(spark, tables_dir)
-    return centres_table(spark, scaled, scaler, centres)
-
-
 def kmeans_assign_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres fitted on the train split's scaled features; every split's rows labelled."""
-    scaled, _ = fit_scaled(split_cleaned(spark, tables_dir))
-    scaled = cut_lineage(scaled)
+    scaled, _ = scaled_splits(spark, tables_dir)
     centres = fit_kmeans(scaled.where(F.col("split") == "train"), CLUSTER_FEATURES, CLUSTER_K, SEED)
     return scaled.select("prediction_id", "split", centres.assign().alias("lat_long_age_cluster"))
 
@@ -79,10 +89,10 @@ def kmeans_assign_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1 to 9."""
     scaled, _ = scaled_features(spark, tables_dir)
-    points = cut_lineage(scaled.select(*CLUSTER_FEATURES))
+    points = kmeans_points(scaled, CLUSTER_FEATURES)
     rows = []
     for k in ELBOW_RANGE:
-        rows.append((k, inertia(points, fit_kmeans(points, CLUSTER_FEATURES, k, SEED))))
+        rows.append((k, inertia(points, fit_points(points, CLUSTER_FEATURES, k, SEED))))
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
@@ -95,13 +105,13 @@ def fixed_centroid_assignment(spark: SparkSession, tables_dir: str, centres=None
 
 def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid counts of scaled longitude (x) and latitude (y) per cluster, with the centre."""
-    scaled, _, centres = _fit(spark, tables_dir)
+    rows, _, centres = clustered_rows(spark, tables_dir)
 
     def cell(c: str):
         return F.least(F.floor(F.col(c) * MAP_BINS), F.lit(MAP_BINS - 1)).cast("int")
 
-    grid = scaled.groupBy(
-        centres.assign().alias("cluster"), cell("longitude").alias("x_bin"), cell("latitude").alias("y_bin")
+    grid = rows.groupBy(
+        F.col("clusters").alias("cluster"), cell("longitude").alias("x_bin"), cell("latitude").alias("y_bin")
     ).agg(F.count(F.lit(1)).alias("rows"))
     lat_i, lon_i = CLUSTER_FEATURES.index("latitude"), CLUSTER_FEATURES.index("longitude")
     cx = F.element_at(F.array(*[F.lit(c[lon_i]) for c in centres.centres]), F.col("cluster") + 1)
@@ -111,21 +121,10 @@ def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cluster: size, mean location and age in original units, and its error."""
-    scaled, scaler, centres = _fit(spark, tables_dir)
-    df = cleaned_table(spark, tables_dir)
-    cond = F.lit(True)
-    for f in CLUSTER_FEATURES:
-        cond = cond & F.col(f).isNotNull() & ~F.isnan(f)
-    shadow = [f"__s_{f}" for f in CLUSTER_FEATURES]
-    rows = df.where(cond).withColumns(
-        {s: (F.col(f) - F.lit(scaler.offset[f])) / F.lit(scaler.scale[f]) for s, f in zip(shadow, CLUSTER_FEATURES)}
-    )
-    labelled = rows.withColumn("clusters", Centres(shadow, centres.centres).assign())
-    return labelled.groupBy("clusters").agg(
+    rows, _, _ = clustered_rows(spark, tables_dir)
+    return rows.groupBy("clusters").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg("latitude").alias("mean_latitude"),
-        F.avg("longitude").alias("mean_longitude"),
-        F.avg("age").alias("mean_age"),
+        *[F.avg(f"{f}_orig").alias(f"mean_{f}") for f in CLUSTER_FEATURES],
         F.avg("logerror").alias("mean_logerror"),
         F.avg("abs_logerror").alias("mean_abs_logerror"),
     )
@@ -133,8 +132,7 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_error_anova(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-way analysis of variance of valuation error across the clusters."""
-    scaled, _, centres = _fit(spark, tables_dir)
-    return one_way_anova(spark, scaled.withColumn("clusters", centres.assign()), "clusters", "logerror")
+    return one_way_anova(spark, clustered_rows(spark, tables_dir)[0], "clusters", "logerror")
 
 
 def _labels_from_indicators(df: DataFrame) -> DataFrame:

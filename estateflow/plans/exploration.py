@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.functions.columns import county_from_fips, nan_to_null
-from estateflow.operators.missing import column_medians
 from estateflow.operators.quantiles import approx_quantiles, grouped_quantiles, join_null_safe
 from estateflow.operators.stats import (
     correlation_tests,
@@ -204,13 +203,6 @@ def approx_column_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def exact_column_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact medians of the six amount columns (the imputation statistics)."""
-    df = cleaned_table(spark, tables_dir)
-    med = column_medians(df, AMOUNT_COLUMNS)
-    return spark.createDataFrame([(c, med[c]) for c in AMOUNT_COLUMNS], "column_name string, median double")
-
-
 def target_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line of valuation error on each study variable."""
     return least_squares_trends(cleaned_table(spark, tables_dir), "logerror", TREND_VARIABLES)

@@ -10,6 +10,7 @@ records can be prepared without refitting.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,10 @@ from estateflow.operators.quantiles import grouped_quantiles
 from estateflow.operators.relational import decode_codes, join_records, located
 from estateflow.operators.scaling import AffineScaler, fit_minmax, fit_standard
 from estateflow.operators.splits import stratified_three_way_split, three_way_split
-from estateflow.plans.clean import DEFAULT_FILLS, cleaned_table, cleaned_version, filter_land_use, filter_ranges
-from estateflow.session import job_dir, new_run_dir, write_table
-from estateflow.sources.saved_copy import has_state, latest_complete, materialise, read_state, save_state
+from estateflow.plans.acquire import acquire_wide_table
+from estateflow.plans.clean import DEFAULT_FILLS, clean, cleaned_table, cleaned_version, filter_land_use, filter_ranges
+from estateflow.session import cut_lineage, job_dir, new_run_dir, write_table
+from estateflow.sources.saved_copy import fitted_copy, latest_complete, materialise
 from estateflow.sources.tables import read_lookups, read_parcels, read_records
 
 SEED = 123
@@ -114,15 +116,29 @@ def fit_scaled(split: DataFrame) -> tuple[DataFrame, Preparation]:
     return scaler.transform(imputed), Preparation(imputer, scaler)
 
 
+def scaled_splits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Preparation]:
+    """The imputed and scaled splits from their saved copy, with the fills and the scaler kept beside it."""
+    root = f"{job_dir(spark, 'scaled_splits', tables_dir)}/{cleaned_version(spark, tables_dir)}"
+
+    def build() -> tuple[DataFrame, str]:
+        scaled, prep = fit_scaled(split_cleaned(spark, tables_dir))
+        return scaled, prep.to_json()
+
+    scaled, state = fitted_copy(spark, root, build)
+    return scaled, Preparation.from_json(state)
+
+
 def minmax_scale_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twelve columns min-max scaled with the train range, applied to all splits."""
-    scaled, _ = fit_scaled(split_cleaned(spark, tables_dir))
-    return scaled
+    """Twelve columns min-max scaled with the train range, applied to all splits.
+
+    The range of each column is kept for :func:`inverse_scale_round_trip`.
+    """
+    return scaled_splits(spark, tables_dir)[0]
 
 
 def inverse_scale_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled values restored to original units with the kept train range."""
-    scaled, prep = fit_scaled(split_cleaned(spark, tables_dir))
+    scaled, prep = scaled_splits(spark, tables_dir)
     return prep.scaler.inverse(scaled).select("prediction_id", "split", *SCALED_COLUMNS)
 
 
@@ -190,55 +206,37 @@ MODEL_READY_ORDER = [
 ]
 
 
-def prepare(split: DataFrame) -> tuple[DataFrame, Preparation]:
-    """Impute, scale, cluster and encode; every statistic comes from the train rows."""
-    scaled, prep = fit_scaled(split)
+def prepare(scaled: DataFrame, prep: Preparation) -> tuple[DataFrame, Preparation]:
+    """Cluster and encode scaled splits; the centres come from the train rows."""
     prep.centres = fit_kmeans(_train(scaled), CLUSTER_FEATURES, CLUSTER_K, SEED)
-    return apply_preparation(scaled, prep, already_scaled=True), prep
+    return encode(scaled, prep), prep
 
 
-def apply_preparation(df: DataFrame, prep: Preparation, already_scaled: bool = False) -> DataFrame:
-    """Apply saved fills, scaling, centres and indicators without refitting anything."""
-    if not already_scaled:
-        df = prep.scaler.transform(prep.imputer.transform(df))
-    labelled = df.withColumn(CLUSTER_COLUMN, prep.centres.assign())
-    out = DUMMIES.transform(labelled)
+def encode(scaled: DataFrame, prep: Preparation) -> DataFrame:
+    """Replace bands, counties and clusters of scaled rows by their indicators."""
+    out = DUMMIES.transform(scaled.withColumn(CLUSTER_COLUMN, prep.centres.assign()))
     return out.select(*[c for c in MODEL_READY_ORDER if c in out.columns])
 
 
-def model_ready_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[DataFrame, Preparation, str]:
-    """Build and write the model-ready table partitioned by split, with its fitted state."""
-    out_dir = out_dir or new_run_dir(spark, "model_ready")
-    table, prep = prepare(split_cleaned(spark, tables_dir))
-    written = write_table(table, f"{out_dir}/table", partition_by=["split"])
-    spark.createDataFrame([(prep.to_json(),)], "state string").coalesce(1).write.mode("overwrite").json(f"{out_dir}/state")
-    return written, prep, out_dir
+def _model_ready(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    root = f"{job_dir(spark, 'model_ready_copy', tables_dir)}/{cleaned_version(spark, tables_dir)}"
+
+    def build() -> tuple[DataFrame, str]:
+        table, prep = prepare(*scaled_splits(spark, tables_dir))
+        return table, prep.to_json()
+
+    return fitted_copy(spark, root, build, partition_by=["split"])
 
 
 def model_ready_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw tables to the model-ready table, partitioned by split, with the fitted
-    fills, scaler and centres saved beside it for reuse.
-
-    The table is served from its newest complete copy; a copy is only served once its
-    fitted state has been saved too.
-    """
-    root = f"{job_dir(spark, 'model_ready_copy', tables_dir)}/{cleaned_version(spark, tables_dir)}"
-    existing = latest_complete(spark, root)
-    if existing is not None and not has_state(spark, root, existing):
-        existing = None
-    if existing is None:
-        table, prep = prepare(split_cleaned(spark, tables_dir))
-        df = materialise(spark, root, lambda: table, refresh=True, partition_by=["split"])
-        save_state(spark, root, latest_complete(spark, root), prep.to_json())
-        return df
-    return spark.read.parquet(existing)
+    fills, scaler and centres saved beside it for reuse."""
+    return _model_ready(spark, tables_dir)[0]
 
 
 def saved_preparation(spark: SparkSession, tables_dir: str) -> Preparation:
     """The fitted state saved with the newest model-ready table (built if missing)."""
-    root = f"{job_dir(spark, 'model_ready_copy', tables_dir)}/{cleaned_version(spark, tables_dir)}"
-    model_ready_splits(spark, tables_dir)
-    return Preparation.from_json(read_state(spark, root, latest_complete(spark, root)))
+    return Preparation.from_json(_model_ready(spark, tables_dir)[1])
 
 
 def split_by_los_angeles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,9 +257,14 @@ def features_and_target(spark: SparkSession, tables_dir: str, features: list[str
     return df.select("prediction_id", "split", *(features or DEFAULT_FEATURES), target)
 
 
-def prepare_new_records(spark: SparkSession, tables_dir: str, records: DataFrame, prep: Preparation, bins: YearBins) -> DataFrame:
-    """Prepare incoming records with a saved preparation: match, decode, filter and derive
-    as in cleaning, then apply the saved fills, scaling, centres and indicators."""
+def prepare_new_records(spark: SparkSession, tables_dir: str, records: DataFrame, prep: Preparation) -> DataFrame:
+    """Prepare incoming records with a saved preparation: match, decode and filter as in
+    cleaning, then apply the saved fills, scaling, centres and indicators.
+
+    Nothing is fitted. Ratios are computed after the fills, so that no feature is missing,
+    and the outer year bands are open, so that a house newer or older than all earlier ones
+    still falls into a band.
+    """
     parcels = read_parcels(spark, tables_dir)
     wide = decode_codes(join_records(located(parcels), records), read_lookups(spark, tables_dir))
     rows = filter_ranges(filter_land_use(wide))
@@ -272,18 +275,37 @@ def prepare_new_records(spark: SparkSession, tables_dir: str, records: DataFrame
             "county": county_from_fips("fips"),
         }
     )
-    rows = add_abs_error(bins.transform(add_ratios(add_age(rows))))
-    return apply_preparation(rows, prep)
+    rows = add_abs_error(add_ratios(add_age(prep.imputer.transform(rows))))
+    rows = YearBins(-math.inf, math.inf).transform(rows)
+    return encode(prep.scaler.transform(rows), prep).withColumn("split", F.lit("new"))
 
 
-def score_new_records_with_saved_prep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records prepared with the state saved by the model-ready run, without refitting."""
-    from estateflow.operators.features import fit_year_bins
+def preparation_until(spark: SparkSession, tables_dir: str, until: int) -> Preparation:
+    """The preparation fitted on records that arrived up to ``until`` (microseconds since
+    1970, UTC), saved on first use."""
+    wide = acquire_wide_table(spark, tables_dir)
+    version = latest_complete(spark, job_dir(spark, "wide_table", tables_dir)).rsplit("/", 1)[-1]
+    root = f"{job_dir(spark, 'preparation_until', tables_dir)}/{version}/{until}"
 
-    prep = saved_preparation(spark, tables_dir)
-    bins = fit_year_bins(cleaned_table(spark, tables_dir))
-    return prepare_new_records(spark, tables_dir, read_records(spark, tables_dir), prep, bins)
+    def build() -> tuple[DataFrame, str]:
+        earlier = clean(wide.where(F.unix_micros("loaded_at") <= until)).table
+        table, prep = prepare(*fit_scaled(cut_lineage(three_way_split(earlier, SEED))))
+        return table, prep.to_json()
 
+    return Preparation.from_json(fitted_copy(spark, root, build)[1])
+
+
+def score_new_records_with_saved_prep(spark: SparkSession, tables_dir: str, known_share: float = 0.8) -> DataFrame:
+    """The latest records, prepared with the state saved by a run over the earlier ones.
+
+    The run covers the first ``known_share`` of the records by arrival; all that arrived
+    later are new.
+    """
+    records = read_records(spark, tables_dir)
+    arrival = F.unix_micros("loaded_at")
+    until = records.agg(F.percentile_approx(arrival, known_share)).first()[0]
+    prep = preparation_until(spark, tables_dir, until)
+    return prepare_new_records(spark, tables_dir, records.where(arrival > until), prep)
 
 
 # Reference SQL over the cleaned table (``cleaned_table.sql`` defines ``cleaned``).

@@ -375,5 +375,5 @@ UNION ALL SELECT 3, 'joined', (SELECT count(*) FROM wide), 70
 UNION ALL SELECT 4, 'land_use', (SELECT count(*) FROM wide WHERE propertylandusetypeid IN (260, 261, 262, 263, 264, 265, 266, 268, 273, 275, 276, 279)), 70
 UNION ALL SELECT 5, 'ranges', (SELECT count(*) FROM filtered), 70
 UNION ALL SELECT 6, 'sparse', (SELECT count(*) FROM pruned), 36
-UNION ALL SELECT 7, 'outliers', (SELECT count(*) FROM cleaned), 28
+UNION ALL SELECT 7, 'outliers', (SELECT count(*) FROM cleaned), 23
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from pathlib import Path
 
@@ -55,46 +56,55 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
-
-
 def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Materialise ``df`` as a parquet table in the shared work folder and read it back.
 
     The written table survives executor loss (unlike a local checkpoint or a cache), is
     columnar so later passes read only the columns they need, and drops the lineage so
     iterative plans (sequential fences, bracket narrowing, k-means rounds) stay small.
+
+    A job that saves its result removes its stage tables right away; all others go when the
+    session's JVM ends.
     """
     spark = spark or df.sparkSession
     path = f"{work_root(spark)}/estateflow/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    _STAGES.append(path)
+    fs, p = _file_system(spark, path)
+    fs.deleteOnExit(p)
+    _stages().append(path)
     return spark.read.parquet(path)
 
 
-_STAGES: list[str] = []
+# Stage tables by thread, so that a job never removes those of a job in another thread.
+_LOCAL = threading.local()
+
+
+def _stages() -> list[str]:
+    if not hasattr(_LOCAL, "stages"):
+        _LOCAL.stages = []
+    return _LOCAL.stages
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def stage_mark() -> int:
-    """Position in the list of stage tables written by this process so far."""
-    return len(_STAGES)
+    """Position in the list of stage tables written by this thread so far."""
+    return len(_stages())
 
 
 def release_stages(spark: SparkSession, since: int) -> None:
-    """Delete the stage tables this process wrote after ``since``.
+    """Delete the stage tables this thread wrote after ``since``.
 
     Only called once a result built from them has been committed and is read back from
     its own files, so nothing still depends on them.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while len(_STAGES) > since:
-        path = _STAGES.pop()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
+    while len(_stages()) > since:
+        fs, p = _file_system(spark, _stages().pop())
+        fs.delete(p, True)
+        fs.cancelDeleteOnExit(p)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

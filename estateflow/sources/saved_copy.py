@@ -90,3 +90,28 @@ def read_state(spark: SparkSession, root: str, version: str) -> str | None:
     """The state saved for ``version``, or None when none was committed."""
     path = latest_complete(spark, _state_root(root, version))
     return None if path is None else spark.read.json(path).first()["state"]
+
+
+def fitted_copy(
+    spark: SparkSession,
+    root: str,
+    build: Callable[[], tuple[DataFrame, str]],
+    partition_by: list[str] | None = None,
+) -> tuple[DataFrame, str]:
+    """A saved table and the fitted state (JSON text) that belongs to it.
+
+    ``build`` returns both. A copy is only served once its state has been saved too, so a
+    table is never paired with another fit.
+    """
+    current = latest_complete(spark, root)
+    if current is None or not has_state(spark, root, current):
+        mark = stage_mark()
+        table, state = build()
+        current = f"{root}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        writer = table.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(current)
+        save_state(spark, root, current, state)
+        release_stages(spark, mark)
+    return spark.read.parquet(current), read_state(spark, root, current)

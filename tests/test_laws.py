@@ -116,7 +116,8 @@ def test_saved_cleaning_state_describes_the_saved_copy(spark, tables):
     table = cleaned_table(spark, tables)
     state = cleaning_run_state(spark, tables)
     assert state["stage_rows"]["outliers"] == table.count()
-    assert state["stage_columns"]["outliers"] == len(table.columns)
+    added_later = {"age", "taxrate", "dollars_per_sqft", "age_bin", "abs_logerror"}
+    assert state["stage_columns"]["outliers"] == len(set(table.columns) - added_later)
     steps = state["fences"]
     assert [s["step"] for s in steps] == list(range(1, len(steps) + 1))
     for before, after in zip(steps, steps[1:]):

@@ -156,12 +156,12 @@ def test_lloyd_polish_moves_an_empty_centre_to_the_farthest_row(spark):
     assert sizes == {0: 2, 1: 2, 2: 2}
 
 
-def test_p_values_match_known_values():
-    assert t_two_sided_p(2.228138851986, 10) == pytest.approx(0.05, abs=1e-9)
-    assert f_upper_p(4.964602743730, 1, 10) == pytest.approx(0.05, abs=1e-9)
-    assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
-    assert math.isclose(t_two_sided_p(1.959963984540, 1e7), 0.05, abs_tol=1e-6)
-    assert np.isfinite(f_upper_p(0.5, 3, 40))
+def test_p_values_match_known_values(spark):
+    assert t_two_sided_p(spark, 2.228138851986, 10) == pytest.approx(0.05, abs=1e-9)
+    assert f_upper_p(spark, 4.964602743730, 1, 10) == pytest.approx(0.05, abs=1e-9)
+    assert t_two_sided_p(spark, 0.0, 5) == pytest.approx(1.0)
+    assert math.isclose(t_two_sided_p(spark, 1.959963984540, 1e7), 0.05, abs_tol=1e-6)
+    assert np.isfinite(f_upper_p(spark, 0.5, 3, 40))
 
 
 def test_split_sizes_hold_when_copies_are_a_third_of_rows(spark):
