@@ -39,12 +39,16 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 LISTS = frozenset("ul ol dl table".split())
 # Elements that hold one block, and so never a whole article.
 SINGLE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption".split())
-# Elements, and names in class, id or role, whose text never belongs to an article.
+# Elements, and names in class, id or role, whose text doesn't belong to an article, unless they are around it.
 ASIDE_TAGS = frozenset("nav footer aside form button dialog menu head".split())
 ASIDE_NAMES = frozenset(
     "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer "
     "menu menus nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar social sponsored subscribe".split()
 )
+# Of these, elements that hold no article, however much of the page's text they have.
+NEVER_TEXT = frozenset("nav footer button menu head".split())
+# Comments often are longer than the article that they are about.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SMOOTHING = (0.25, 0.5, 0.25)
 # A path belongs to the article if its score is at least this share of the text's mean score.
@@ -54,7 +58,9 @@ SHARE_OF_MEAN = 0.5
 def blocks(html: str) -> list[tuple[tuple[int, ...], str, bool, str]]:
     """The page's text blocks in order: enclosing elements, tag path, if set aside, and text."""
     out: list = []
-    stack = [(0, "", False)]  # element number, tag, set aside
+    stack: list = [(0, "", ())]  # element number, tag, and numbers of the marked elements around
+    marked: dict[int, tuple[str, str]] = {}  # tag and attributes of elements that may be set aside
+    articles: dict[int, str] = {}
     count, parts = 0, []
 
     def close_block():
@@ -89,20 +95,59 @@ def blocks(html: str) -> list[tuple[tuple[int, ...], str, bool, str]]:
                     del stack[i:]
                 elif stack[i][1] != "p" and (tag not in CLOSES or stack[i][1] in LISTS):
                     break
-            aside = stack[-1][2] or tag in ASIDE_TAGS
+            aside = tag in ASIDE_TAGS
             if tag == "header":
                 aside |= all(x[1] not in ("article", "main") for x in stack)
             if tag not in ("html", "body", "main", "article"):
                 aside |= _set_aside(attributes)
             count += 1
-            stack.append((count, tag, aside))
+            if aside:
+                marked[count] = tag, attributes
+            # An article inside another one is a comment on it.
+            if tag == "main" or tag == "article" and all(x[1] != "article" for x in stack):
+                articles[count] = tag
+            stack.append((count, tag, (*stack[-1][2], count) if aside else stack[-1][2]))
     close_block()
+    around = _around_article(out, marked, articles) if marked else ()
+    return [(inside, path, any(x not in around for x in marks), text) for inside, path, marks, text in out]
+
+
+def _around_article(found: list, marked: dict[int, tuple[str, str]], articles: dict[int, str]) -> set[int]:
+    """Marked elements that aren't set aside, as they hold the article or most of the page's text.
+
+    Names such as ``has-sidebar`` stand at elements around the whole page. Short articles in
+    a marked element, such as teasers and comments, don't count beside a longer one.
+    """
+    length: dict[int, int] = defaultdict(int)
+    holds: dict[int, set[int]] = defaultdict(set)
+    for inside, _, marks, text in found:
+        own = [x for x in inside if x in articles]
+        for x in {*own, *marks}:
+            length[x] += len(text)
+        for x in marks:
+            holds[x].update(a for a in own if a > x)
+    longest = max((length[x] for x, tag in articles.items() if tag == "article"), default=0)
+    total = sum(len(b[3]) for b in found)
+    out = set()
+    for x, inner in holds.items():
+        tag, attributes = marked[x]
+        if any(articles[a] == "main" or 2 * length[a] >= longest for a in inner):
+            out.add(x)
+        elif tag not in NEVER_TEXT and 2 * length[x] > total:
+            elsewhere = any(x not in b[2] and any(a in articles for a in b[0]) for b in found)
+            if not (elsewhere and _names(attributes) & COMMENT_NAMES):
+                out.add(x)
     return out
 
 
-def _set_aside(attributes: str) -> bool:
+def _names(attributes: str) -> set[str]:
+    """The words in class, id and role."""
     found = NAMES.findall(attributes) if attributes else ()
-    return any(w in ASIDE_NAMES for x in found for w in WORD_BREAK.split("".join(x).lower()))
+    return {w for x in found for w in WORD_BREAK.split("".join(x).lower())}
+
+
+def _set_aside(attributes: str) -> bool:
+    return not ASIDE_NAMES.isdisjoint(_names(attributes))
 
 
 def main_text(html: str) -> str:

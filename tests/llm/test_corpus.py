@@ -223,6 +223,18 @@ def test_article_is_taken_without_its_surroundings():
     assert [main_text.main_text(x) for x in ("", "<p></p>", "a < b", "<nav>x</nav>")] == ["", "", "a < b", ""]
 
 
+def test_article_inside_an_element_with_a_listed_name_is_kept():
+    story = "<h1>A title</h1><p>A long first paragraph, with words and marks.</p><p>A second one, as long as the first, and more.</p>"
+    text = "A title A long first paragraph, with words and marks. A second one, as long as the first, and more."
+    menu, teaser = "<nav><a>Home</a></nav>", "<div class='related'><article><p>Read this, too.</p></article></div>"
+    comments = f"<div id='comments'>{'<article><p>I like this very much, thank you, and so on.</p></article>' * 9}</div>"
+    for start in ("<div class='has-sidebar'>", "<div class='x no-sidebar'>", "<body id='nav-open'><section class=nav-open>", "<form action='/'>"):
+        for inner in ("<main>{}</main>", "<article>{}</article>", "<div>{}</div>"):
+            assert main_text.main_text(start + menu + inner.format(story)) == text
+        assert main_text.main_text(f"{start}{menu}<article>{story}</article>{teaser}{comments}") == text
+    assert main_text.main_text(f"<article>{story}</article><div id='comments'>{'<p>I like this very much, thank you.</p>' * 20}</div>") == text
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
