@@ -56,7 +56,10 @@ SHARE_OF_MEAN = 0.5
 
 
 def blocks(html: str) -> list[tuple[tuple[int, ...], str, bool, str]]:
-    """The page's text blocks in order: enclosing elements, tag path, if set aside, and text."""
+    """The page's text blocks in order: enclosing elements, tag path, if set aside, and text.
+
+    The numbers of elements that are a whole article or main part are negative.
+    """
     out: list = []
     stack: list = [(0, "", ())]  # element number, tag, and numbers of the marked elements around
     marked: dict[int, tuple[str, str]] = {}  # tag and attributes of elements that may be set aside
@@ -109,7 +112,7 @@ def blocks(html: str) -> list[tuple[tuple[int, ...], str, bool, str]]:
             stack.append((count, tag, (*stack[-1][2], count) if aside else stack[-1][2]))
     close_block()
     around = _around_article(out, marked, articles) if marked else ()
-    return [(inside, path, any(x not in around for x in marks), text) for inside, path, marks, text in out]
+    return [(tuple(-x if x in articles else x for x in inside), path, any(x not in around for x in marks), text) for inside, path, marks, text in out]
 
 
 def _around_article(found: list, marked: dict[int, tuple[str, str]], articles: dict[int, str]) -> set[int]:
@@ -171,9 +174,10 @@ def main_text(html: str) -> str:
         score[rows] = fused[rows].mean()
     chosen = score >= SHARE_OF_MEAN * (score * length).sum() / length.sum()
 
-    # The smallest element around all chosen blocks holds the whole article.
+    # The article or main part around all chosen blocks is taken whole, short blocks such as
+    # the title included. Without one, the smallest element around them holds the article.
     around = set.intersection(*(set(b[0]) for b, c in zip(found, chosen) if c))
-    holder = max(around)
+    holder = min(around) if min(around) < 0 else max(around)
     return " ".join(b[3] for b in found if holder in b[0])
 
 

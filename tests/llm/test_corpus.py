@@ -235,6 +235,15 @@ def test_article_inside_an_element_with_a_listed_name_is_kept():
     assert main_text.main_text(f"<article>{story}</article><div id='comments'>{'<p>I like this very much, thank you.</p>' * 20}</div>") == text
 
 
+def test_title_and_short_blocks_of_an_article_are_kept():
+    long = "<p>A long paragraph, with words and marks, which goes on and on, and on, until it ends.</p>" * 6
+    text = " ".join(["Title", *["A long paragraph, with words and marks, which goes on and on, and on, until it ends."] * 6, "Ann"])
+    for tag in ("article", "main"):
+        page = f"<div><a>Home</a></div><{tag}><h1>Title</h1><div>{long}</div><div><span>Ann</span></div></{tag}><div>Imprint</div>"
+        assert main_text.main_text(page) == text
+    assert main_text.main_text(f"<main><div>More</div><article><h1>Title</h1><div>{long}</div><div>Ann</div></article></main>") == text
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
