@@ -23,6 +23,7 @@ from estateflow.llm.texts import slices, with_columns
 TOKEN = re.compile(
     r"(?P<text>[^<]++)"
     r"|<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|iframe|svg|title|textarea|select|object)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*+>"

@@ -244,6 +244,11 @@ def test_title_and_short_blocks_of_an_article_are_kept():
     assert main_text.main_text(f"<main><div>More</div><article><h1>Title</h1><div>{long}</div><div>Ann</div></article></main>") == text
 
 
+def test_text_behind_a_self_closed_drawing_is_kept():
+    for drawing in ("<svg/>", "<svg class='x' viewBox=\"0 0 1 1\" />", "<svg><path d='M0'/><text>no</text></svg>", "<svg a='/'><text>no</text></svg>"):
+        assert main_text.main_text(f"<article><p>One, two.</p>{drawing}<p>Three, four.</p></article>") == "One, two. Three, four."
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
