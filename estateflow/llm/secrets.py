@@ -26,20 +26,34 @@ class Rule:
     """A kind of secret: ASCII pattern whose longest, leftmost, non-overlapping matches count.
 
     Matches that ``keep`` doesn't match in full are dropped, but no other match begins in them.
+    ``rest`` is a regular expression for what belongs to the secret behind such a match.
     """
 
     kind: str
     pattern: str
     keep: str | None = None
+    rest: str | None = None
 
 
 _KEY = r"([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
 _ASSIGN = _KEY + r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
+# What may stand between two lines of a key: white space, also escaped, quotes, line marks and tags.
+_GAP = r"""(?:\\[nrt]|[\s"'`,;#>*|\\]|\+(?=[\s"'])|</?[A-Za-z]+\s*/?>)*+"""
+_LINE_END = r"""(?=[ \t]*+(?:[\r\n"'`\\<]|\Z))"""
+# A key goes on to its END line. Without one, it has all lines of nothing but key characters,
+# and, where lines are joined by spaces, long words and a last one that isn't spelt like a word.
+# Equals signs end it.
+_KEY_BODY = (
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?<!=){_GAP}(?:[A-Za-z0-9+/=]{{16,}}+|[A-Za-z0-9+/=]++{_LINE_END}))*+"
+    rf"(?:(?<=[A-Za-z0-9+/]{{16}}){_GAP}(?=[A-Z]?+[a-z]*+[A-Z0-9+/=])[A-Za-z0-9+/=]++)?+)"
+)
 RULES = (
     Rule("assign", _ASSIGN + "+", _ASSIGN + "{6,}"),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY_BODY),
 )
 
 
@@ -184,6 +198,7 @@ class Scanner:
         self.backward = compile_rules(patterns, anywhere=True, backwards=True)
         self.from_start = compile_rules(patterns, anywhere=False)
         self.keep = [re.compile((r.keep or "").encode()) if r.keep else None for r in rules]
+        self.rest = [re.compile(r.rest.encode(), re.S) if r.rest else None for r in rules]
         self.linked: list | None = None
 
     def __getstate__(self):
@@ -235,8 +250,11 @@ class Scanner:
             for k, rule in enumerate(self.rules):
                 if which >> k & 1 and at >= free_from[k]:
                     end = self._longest(data, at, 1 << k)
+                    kept = self.keep[k] is None or self.keep[k].fullmatch(data, at, end)
+                    if kept and self.rest[k] and (more := self.rest[k].match(data, end)):
+                        end = more.end()
                     free_from[k] = end
-                    if self.keep[k] is None or self.keep[k].fullmatch(data, at, end):
+                    if kept:
                         found.append((at, k, end))
         return found
 

@@ -122,6 +122,29 @@ def test_secrets_match_regular_expressions(spark):
         assert (r.text == texts[r.doc_id]) == (not want)
 
 
+def test_redaction_leaves_nothing_of_a_private_key(spark):
+    # The keys are random characters, made up for this test.
+    rng = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    texts, want = [], []
+    for kind in ("", "RSA ", "OPENSSH "):
+        begin, end = (f"-----{x} {kind}PRIVATE KEY-----" for x in ("BEGIN", "END"))
+        lines = ["".join(rng.choices(letters, k=64)) for _ in range(12)] + ["".join(rng.choices(letters, k=21)) + "Q=="]
+        for gap in ("\n", "\r\n", "\\n", "\n    ", " ", '\\n" +\n  "', "<br>\n"):
+            body = gap.join([begin, *lines])
+            for key in (body + gap + end, body):
+                texts.append(f"Vor dem Schlüssel: {key}\n\nThe text goes on, é.")
+                want.append("Vor dem Schlüssel: [private_key]\n\nThe text goes on, é.")
+        texts.append(f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{lines[0]}\n{lines[1][:30]}")
+        want.append("[private_key]")
+        texts.append(f"{begin}\n{lines[0]}\nab\n{begin}\n{lines[1]}\n{end} and {begin} alone.")
+        want.append("[private_key]\n[private_key] and [private_key] alone.")
+    found = secrets.find_secrets(spark.createDataFrame(rows(texts), DOCS), redact=True).collect()
+    assert [r.text for r in sorted(found, key=lambda r: r.doc_id)] == want
+    for r in found:
+        assert all(texts[r.doc_id][s.start :].startswith("-----BEGIN") for s in r.secrets if s.kind == "private_key")
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a b", "<p>é</p>"), (2, None, None), (3, "u", ""), (5, "u", "<p>é</p>"), (4, "u", "<p>é</p>"), (None, "u", "x"), (6, "u", "long " * 90_000)]
     pages += [(10 + i, "u", f"<html><p>page {i} of many</p></html>") for i in range(200)]
