@@ -1,7 +1,8 @@
 """Repeated passages, found by MinHash banding of paragraphs.
 
-Texts are cut into paragraphs at line and sentence ends, so that a passage copied into the
-middle of another text still gives the same paragraphs. Paragraphs whose MinHash values
+Texts are cut into paragraphs at line and sentence ends, and long sentences also at places
+that the words there decide, so that a passage copied into the middle of another text still
+gives the same paragraphs. Paragraphs whose MinHash values
 agree in a band are compared exactly; those alike form clusters, of which the first
 occurrence stays and the others are removals.
 """
@@ -25,11 +26,23 @@ WIDTH = 5
 PERCENT = 80
 # A line or sentence with fewer words may be joined with the next one to a paragraph.
 SENTENCE_WORDS = 12
+# A sentence with more words, or a text without sentence ends, is cut further.
+LONG_WORDS = 40
 # Repeated paragraphs in a row count as a passage from this many words on.
 PASSAGE_WORDS = 20
 BAND_ROWS = 3
 RECALL = 0.98
 SENTENCE_END = byte_table(b".!?")
+CLOSING = byte_table(b"\"')]}*_")
+
+
+def _byte_codes(chars: str) -> np.ndarray:
+    return np.array([int.from_bytes(c.encode(), "big") for c in chars], np.uint32)
+
+
+# The same for characters of two or three bytes.
+WIDE_END = _byte_codes("…。！？｡।॥؟۔։።។။")
+WIDE_CLOSING = _byte_codes("»«”“’‘›‹」』）】》")
 
 
 def bands_for(percent: int = PERCENT, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -37,6 +50,42 @@ def bands_for(percent: int = PERCENT, rows: int = BAND_ROWS, recall: float = REC
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** rows))
 
 
+def _ends_sentence(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which words, given by their first and last bytes, end a sentence, closing quotes and brackets aside."""
+    found, at, word = np.zeros(len(last), bool), last, np.arange(len(last))
+    while len(word):
+        byte = data[at]
+        end, step = SENTENCE_END[byte], CLOSING[byte].astype(np.int64)
+        wide = np.flatnonzero((byte >= 128) & (at > first[word]))
+        two = data[at[wide] - 1].astype(np.uint32) << 8 | byte[wide]
+        three = np.where(at[wide] - 1 > first[word[wide]], data[at[wide] - 2], 0).astype(np.uint32) << 16 | two
+        end[wide] = np.isin(two, WIDE_END) | np.isin(three, WIDE_END)
+        step[wide] = np.where(np.isin(two, WIDE_CLOSING), 2, np.where(np.isin(three, WIDE_CLOSING), 3, 0))
+        found[word] = end
+        more = (step > 0) & (at - step >= first[word])
+        at, word = (at - step)[more], word[more]
+    return found
+
+
+def _cuts_in_long_sentences(code: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Words behind which sentences of more than ``LONG_WORDS`` words are cut; ``stop`` has their last words.
+
+    A cut is where the hash of two words is the least among its neighbours, so it depends on
+    the words around it alone. No part is too short for a paragraph.
+    """
+    begin = np.append(0, stop[:-1] + 1)[: len(stop)]
+    long = stop + 1 - begin > LONG_WORDS
+    begin, places = begin[long] + WIDTH, (stop - begin)[long] - 2 * WIDTH
+    if not len(begin):
+        return begin
+    at = np.arange(places.sum()) + np.repeat(begin - np.cumsum(places) + places, places)
+    pair = (code ^ np.append(code[1:], code[:1]) >> np.uint64(7)) * np.uint64(0x9E3779B97F4A7C15)
+    least = np.ones(len(at), bool)
+    for k in range(1, WIDTH + 1):
+        least &= (pair[at] < pair[at - k]) & (pair[at] <= pair[at + k])
+    return at[least]
+
+
 def cut_paragraphs(texts: pa.Array, code: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     """Paragraphs of all texts: text number, first and last word, start and end in code points.
 
@@ -51,12 +100,14 @@ def cut_paragraphs(texts: pa.Array, code: np.ndarray, starts: np.ndarray) -> dic
     last = np.flatnonzero(inside & (edge[1:] | np.append(~inside[1:], True)[: len(data)]))
     line = np.cumsum((data == 10) | edge[:-1]) if len(data) else np.zeros(0, np.int64)
     line_end = np.append(line[first[1:]] != line[last[:-1]], True)[: len(last)]
-    stop = np.flatnonzero(SENTENCE_END[data[last]] | line_end)
+    stop = np.flatnonzero(_ends_sentence(data, first, last) | line_end)
+    inner = _cuts_in_long_sentences(code, stop)
     # Whether a paragraph ends with a sentence depends on that sentence alone, so that the
     # same passage is cut alike wherever it stands.
     length = np.diff(np.append(-1, stop))
     ends_text = np.isin(stop + 1, starts)
     stop = stop[(length >= SENTENCE_WORDS) | (code[stop] & np.uint64(1) == 1) | ends_text]
+    stop = np.sort(np.append(stop, inner))
     begin = np.append(0, stop[:-1] + 1)[: len(stop)]
     kept = stop + 1 - begin >= WIDTH + 1
     a, b = begin[kept], stop[kept]

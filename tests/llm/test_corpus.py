@@ -220,6 +220,31 @@ def test_passages_inside_other_texts_are_found(spark):
     assert {r.doc_id for r in found if r.kept} == {30}
 
 
+def test_passages_without_plain_sentence_ends_are_found(spark):
+    rng = random.Random(12)
+
+    def running(n):
+        return " ".join(rng.choices(WORDS, k=n))
+
+    def sentences(n, end):
+        return " ".join(running(15) + end for _ in range(n))
+
+    # Each passage stands in two texts that are different otherwise.
+    texts = [running(30)]
+    for passage in [running(300) for _ in range(10)] + [running(80) for _ in range(10)]:
+        texts += [f"{running(rng.randint(20, 400))} {passage} {running(200)}" for _ in range(2)]
+    for end in ("।", '."', "?”", ".)", "。", "!»", "؟"):
+        passage = sentences(3, end)
+        texts += [f"{sentences(rng.randint(1, 5), end)} {passage} {sentences(4, end)}" for _ in range(2)]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows(texts), DOCS)).collect()
+    assert {r.doc_id for r in found} == set(range(1, len(texts)))
+    for r in found:
+        assert len(texts[r.doc_id][r.start : r.end].split()) == r.n_words
+    # Of long passages, only the words at their edges are missed.
+    for i in range(1, 21):
+        assert sum(r.n_words for r in found if r.doc_id == i) > 250
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(6)
     parts = {"aa": ["ing", "the", "ou", "sh"], "bb": ["ung", "sch", "ei", "zu"], "cc": ["eau", "qu", "é", "ment"]}
