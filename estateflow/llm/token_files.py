@@ -26,7 +26,6 @@ from estateflow.llm.texts import gather, segments, slices
 
 # Ids per shard. A document is never divided, so one that is longer has its own shard.
 SHARD_IDS = 2_000_000
-ROUNDS = 4
 RULES_PER_ROUND = 4096
 LEAST_COUNT = 64
 # Words whose ids a worker remembers.
@@ -99,13 +98,13 @@ class WordEncoder:
 def compress(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Fewer symbols for the given ones, the pairs that new ones stand for, and the first new one.
 
-    Symbol 0 ends a document. No rule takes it in, so symbols never run over to the next document.
+    Goes on until no pair occurs ``LEAST_COUNT`` times. Symbol 0 ends a document. No rule takes it in, so symbols never run over to the next document.
     """
     symbols = symbols.astype(np.int64)
     first = int(symbols.max()) + 1 if len(symbols) else 1
     rules = [np.zeros((0, 2), np.int64)]
     following = first
-    for _ in range(ROUNDS):
+    while True:
         key = symbols[:-1] << 32 | symbols[1:]
         key[(symbols[:-1] == 0) | (symbols[1:] == 0)] = -1
         ordered = np.sort(key)

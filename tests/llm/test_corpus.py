@@ -84,6 +84,17 @@ def test_part_of_a_document_is_read_without_the_rest(tmp_path):
         assert shard.read(k, 13, 800).tolist() == d[13:800].tolist()
 
 
+def test_long_repeats_are_compressed_until_no_pair_is_frequent():
+    passage = np.random.default_rng(4).integers(1, 500, 300)
+    symbols, rules, first = token_files.compress(np.append(np.tile(passage, 1000), 0))
+    pairs = np.unique(np.column_stack([symbols[:-1], symbols[1:]]), axis=0, return_counts=True)[1]
+    assert pairs.max() < token_files.LEAST_COUNT
+    whole = {}
+    for k, (a, b) in enumerate(rules.tolist()):
+        whole[first + k] = whole.get(a, [a]) + whole.get(b, [b])
+    assert [x for s in symbols.tolist() for x in whole.get(s, [s])] == [*passage.tolist() * 1000, 0]
+
+
 def test_benchmark_passages_match_a_plain_search(spark):
     rng = random.Random(2)
     items = [(1, " ".join(rng.choices(WORDS, k=40))), (2, "Short Item-of five words"), (3, None), (4, "..."), (5, "a a a a a a a a a a a a")]
