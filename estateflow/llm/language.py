@@ -46,7 +46,8 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", language: str =
         return {}
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows / n))))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    drawn = labelled.where(place < share[F.col("language")]).withColumn("text", F.substring("text", 1, size)).orderBy(F.xxhash64("text", F.lit(1)))
+    # Equal texts are drawn together, however many there are, so one of each goes to the driver.
+    drawn = labelled.where(place < share[F.col("language")]).withColumn("text", F.substring("text", 1, size)).distinct().orderBy(F.xxhash64("text", F.lit(1)))
     found: dict[str, list[bytes]] = {k: [] for k in counts}
     for row in drawn.toLocalIterator():
         found[row["language"]].append(letters(row["text"]))

@@ -272,6 +272,14 @@ def test_languages_are_told_apart(spark):
     assert all(got[i].lang_pred == "und" and not got[i].accepted for i in (900, 901))
 
 
+def test_copies_of_a_training_text_are_received_once(spark, monkeypatch):
+    received, letters = [], language.letters
+    monkeypatch.setattr(language, "letters", lambda text: received.append(text) or letters(text))
+    train = spark.range(20_000).selectExpr("concat('text ', repeat('abc ', id % 200)) as text", "'aa' as lang")
+    assert language.learn_dictionaries(train, rows=2_000)["aa"]
+    assert 0 < len(received) == len(set(received))
+
+
 def test_article_is_taken_without_its_surroundings():
     page = (
         "<html><head><title>x</title></head><body><nav><ul><li>Home<li>News</ul></nav><!-- <p>no</p> --><div class='ad'>Buy this, now.</div>"
