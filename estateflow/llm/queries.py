@@ -12,7 +12,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estateflow.llm import archives, decontamination, embeddings, jaccard, language, main_text, paragraphs, pieces, secrets, token_files
+from estateflow.llm import (
+    archives,
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    main_text,
+    merkle,
+    mixing,
+    paragraphs,
+    pieces,
+    secrets,
+    spelling,
+    token_files,
+)
 from estateflow.session import work_root
 
 
@@ -111,3 +125,28 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that stand in several documents, paragraph by paragraph."""
     return paragraphs.repeated_passages(table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of all documents in which the sources weigh 5, 2, 1 and so on in turn."""
+    mixed = mixing.mix_sources(table(spark, folder, "documents"), weights=[5, 2, 1], most=3)
+    once_more = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size") + once_more).alias("taken"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents with their usual spelling, after one word in 31 has lost a letter."""
+    words = spelling.count_words(table(spark, folder, "documents"), least=7, at_least=2, drop_one_in=31)
+    return spelling.spelling_groups(words, times=10)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, and a check of a copy in which every third text is in lower case."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    docs = docs.withColumn("copy", F.when(changed, lower).otherwise(F.col("text")))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    listed = merkle.manifest(docs, "lang", "doc_id", merkle.record_digest([*fields, "text"]), merkle.record_digest([*fields, "copy"]))
+    listed = listed.select("doc_id", "leaf", "subroot", "root", merkle.witness_digest().alias("proof_sha256"), merkle.fold().alias("folded_root"))
+    return listed.withColumn("verified", F.col("folded_root") == F.col("root"))
