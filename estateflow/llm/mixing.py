@@ -21,8 +21,9 @@ from estateflow.session import cut_lineage
 
 IN_WORD = ~byte_table(WHITE_SPACE)
 BLOCK_WORDS = 32
-# Words per shard; one task draws the blocks of one shard.
-SHARD_WORDS = 16_000_000
+# Words and documents per shard at most, on average; one task draws the blocks of one shard.
+SHARD_WORDS = 8_000_000
+SHARD_DOCS = 500_000
 
 
 def source_targets(sizes: list[int], weights: list[float], most: float) -> list[float]:
@@ -135,11 +136,11 @@ def mix_sources(docs: DataFrame, weights: list[float], most: int = 3, block: int
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
     sized = cut_lineage(docs.mapInArrow(measure, "doc_id long, source string, size long"))
-    sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("words")).collect(), key=lambda r: (r["source"] is None, r["source"]))
+    sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect(), key=lambda r: (r["source"] is None, r["source"]))
     words = [r["words"] for r in sources]
     target = source_targets(words, [weights[i % len(weights)] for i in range(len(words))], most)
     seats = apportion(target, round(sum(words) / block), [math.ceil(most * w / block) for w in words])
-    shards = [max(1, math.ceil(w / SHARD_WORDS)) for w in words]
+    shards = [math.ceil(max(r["words"] / SHARD_WORDS, r["docs"] / SHARD_DOCS)) for r in sources]
     names = spark.createDataFrame(
         [(r["source"], i, words[i], target[i], shards[i]) for i, r in enumerate(sources)],
         "name string, number int, source_size long, target double, shards int",
