@@ -8,7 +8,7 @@ A zero range (or zero deviation) scales by 1, so constant columns are only shift
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,16 @@ from estateflow.functions.columns import nan_to_null
 
 @dataclass
 class AffineScaler:
-    """x -> (x - offset) / scale per column, with the fitted offset and scale kept."""
+    """x -> (x - offset) / scale per column, with the fitted offset and scale kept.
+
+    A min-max scaler also keeps each column's largest value: the offset is the smallest, but
+    the scale of a constant column is not their difference.
+    """
 
     kind: str
     offset: dict[str, float | None]
     scale: dict[str, float]
+    largest: dict[str, float | None] = field(default_factory=dict)
 
     def _fwd(self, c: str) -> Column:
         o, s = self.offset[c], self.scale[c]
@@ -56,12 +61,13 @@ def fit_minmax(train: DataFrame, columns: list[str]) -> AffineScaler:
         *[F.min(nan_to_null(c)).alias(f"lo{i}") for i, c in enumerate(columns)],
         *[F.max(nan_to_null(c)).alias(f"hi{i}") for i, c in enumerate(columns)],
     ).first()
-    offset, scale = {}, {}
+    offset, scale, largest = {}, {}, {}
     for i, c in enumerate(columns):
         lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+        largest[c] = None if hi is None else float(hi)
         offset[c] = None if lo is None else float(lo)
         scale[c] = 1.0 if lo is None or hi == lo else float(hi) - float(lo)
-    return AffineScaler("minmax", offset, scale)
+    return AffineScaler("minmax", offset, scale, largest)
 
 
 def fit_standard(df: DataFrame, columns: list[str]) -> AffineScaler:

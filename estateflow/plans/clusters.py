@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estateflow.operators.clustering import Centres, fit_kmeans, fit_points, inertia, kmeans_points
+from estateflow.operators.clustering import Centres, fit_points, inertia, kmeans_points
 from estateflow.operators.scaling import AffineScaler, fit_minmax
 from estateflow.operators.stats import one_way_anova
 from estateflow.plans.clean import cleaned_table, cleaned_version
@@ -16,6 +16,7 @@ from estateflow.plans.model_prep import (
     CLUSTER_K,
     SEED,
     model_ready_splits,
+    saved_preparation,
     scaled_splits,
 )
 from estateflow.session import cut_lineage, job_dir
@@ -80,9 +81,10 @@ def kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_assign_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Centres fitted on the train split's scaled features; every split's rows labelled."""
+    """Every split's rows labelled by the centres that the model-ready table was made with,
+    fitted on the train split's scaled features."""
     scaled, _ = scaled_splits(spark, tables_dir)
-    centres = fit_kmeans(scaled.where(F.col("split") == "train"), CLUSTER_FEATURES, CLUSTER_K, SEED)
+    centres = saved_preparation(spark, tables_dir).centres
     return scaled.select("prediction_id", "split", centres.assign().alias("lat_long_age_cluster"))
 
 

@@ -239,6 +239,22 @@ def saved_preparation(spark: SparkSession, tables_dir: str) -> Preparation:
     return Preparation.from_json(_model_ready(spark, tables_dir)[1])
 
 
+def fitted_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fill values and scaling ranges behind the saved model-ready table, per column.
+
+    ``fill`` replaced missing values; a scaled value times ``hi - lo`` plus ``lo`` is the
+    original one (plus ``lo`` alone where both are equal).
+    """
+    prep = saved_preparation(spark, tables_dir)
+
+    def number(x):
+        return None if x is None else float(x)
+
+    columns = [*prep.imputer.fills, *[c for c in prep.scaler.offset if c not in prep.imputer.fills]]
+    table = [(c, number(prep.imputer.fills.get(c)), prep.scaler.offset.get(c), prep.scaler.largest.get(c)) for c in columns]
+    return spark.createDataFrame(table, "column_name string, fill double, lo double, hi double")
+
+
 def split_by_los_angeles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready rows labelled by area, each area also written as its own output."""
     df = model_ready_splits(spark, tables_dir)

@@ -4,8 +4,10 @@ import pytest
 
 from estateflow.plans import clean as K
 from estateflow.plans import clusters as CL
+from estateflow.plans import drift as D
 from estateflow.plans import exploration as X
 from estateflow.plans import model_prep as M
+from estateflow.plans import neighbours as N
 from estateflow.plans import quality as Q
 
 from oracle import connect, frames_equal
@@ -44,6 +46,8 @@ CASES = [
     (M.standard_scale_table, C + M.STANDARD_SCALE_TABLE_SQL),
     (M.one_hot_encode, C + M.ONE_HOT_ENCODE_SQL),
     (M.dummy_encode_with_baseline, C + M.DUMMY_ENCODE_WITH_BASELINE_SQL),
+    (N.nearest_earlier_sales, N.NEAREST_EARLIER_SALES_SQL),
+    (D.arrival_drift, C + D.ARRIVAL_DRIFT_SQL),
     (CL.fixed_centroid_assignment, C.rstrip() + CL.FIXED_CENTROID_ASSIGNMENT_SQL),
 ]
 
