@@ -16,6 +16,7 @@ from estateflow.plans.clean import LAND_USE_CODES, cleaned_table
 def table():
     rng = np.random.default_rng(2)
     df = pd.DataFrame({"a": rng.normal(3e7, 5, 400), "b": rng.normal(0, 0.5, 400), "c": rng.integers(0, 3, 400).astype(float), "same": 0.1})
+    df = (df * 8).round() / 8  # so that the sum is exact
     df["sum"] = df.a + df.b
     return df.assign(y=df.a * 2 - df.b * 7 + df.c + rng.normal(0, 1, 400))
 
