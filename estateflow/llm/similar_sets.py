@@ -92,12 +92,12 @@ def link_sets(shingles: np.ndarray, at: np.ndarray, block: np.ndarray, percent:
     for i in range(n - 1):
         own = slice(at[i], at[i + 1])
         others, _ = gather(holders, token_at, token[own][shared[own]])
-        common = np.bincount(others, minlength=n)
-        alike = 100 * common >= percent * (size[i] + size - common)
-        alike[: i + 1] = False
+        # Only holders of a shared shingle can be alike; few of them are counted by sorting.
+        j, common = np.unique(others[others > i], return_counts=True)
+        alike = 100 * common >= percent * (size[i] + size[j] - common)
         if not one_block:
-            alike &= block != block[i]
-        for j in np.flatnonzero(alike & (size > 0)).tolist():
+            alike &= block[j] != block[i]
+        for j in j[alike].tolist():
             a, b = sorted((top(i), top(j)))
             root[b] = a
     return np.array([top(i) for i in range(n)], np.int64)
