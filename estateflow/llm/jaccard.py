@@ -31,6 +31,8 @@ from estateflow.session import checked_broadcast, cut_lineage
 
 COUNTERS = 1 << 23
 PART = 1 << 16
+# Text whose prefixes are made at once, in bytes.
+SLICE_BYTES = 4 << 20
 # Shingles in a part of a long set, about, and bits of a part's sketch.
 PART_SHINGLES = 256
 SKETCH_BITS = 256
@@ -116,7 +118,7 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(count_classes(docs, width))
 
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             shingles, at = shingle_sets(batch.column("text"), width)
             digest = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in zip(at, at[1:])]
             common = shared.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
