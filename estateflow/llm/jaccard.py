@@ -31,7 +31,7 @@ from estateflow.session import checked_broadcast, cut_lineage
 
 COUNTERS = 1 << 23
 PART = 1 << 16
-# Text whose prefixes are made at once, in bytes.
+# Text whose shingles are held at once, in bytes.
 SLICE_BYTES = 4 << 20
 # Shingles in a part of a long set, about, and bits of a part's sketch.
 PART_SHINGLES = 256
@@ -48,8 +48,8 @@ def count_classes(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches, "text"):
-            total += np.bincount((shingle_sets(batch.column(0), width)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            np.add.at(total, (shingle_sets(batch.column(0), width)[0] % np.uint64(COUNTERS)).astype(np.int64), 1)
         if total.any():
             parts = [p.astype(np.min_scalar_type(p.max())) for p in total.reshape(-1, PART)]
             yield pa.RecordBatch.from_pydict({"part": list(range(len(parts))), "counts": [p.tobytes() for p in parts]})
