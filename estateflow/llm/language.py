@@ -31,7 +31,8 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 def letters(text: str) -> bytes:
     """The words of a text in lower case, with one space around each."""
     words = NOT_LETTERS.sub(" ", text.lower()).strip()
-    return f" {words} ".encode() if words else b""
+    # Fractions and other numerals count as word characters, but are no letters.
+    return f" {words} ".encode() if any(map(str.isalpha, words)) else b""
 
 
 def learn_dictionaries(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
