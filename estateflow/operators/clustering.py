@@ -67,41 +67,62 @@ def _ordered(features: list[str], centres) -> Centres:
 
 
 def lloyd_polish(points: DataFrame, centres: Centres, max_iter: int = MAX_ITER) -> Centres:
-    """Exact Lloyd rounds until no row changes its centre.
+    """:func:`polish_together` for one fit."""
+    return polish_together(points, [centres], max_iter)[0]
+
+
+def polish_together(points: DataFrame, fits: list[Centres], max_iter: int = MAX_ITER) -> list[Centres]:
+    """Exact Lloyd rounds until no row changes its centre, for several fits in the same passes.
 
     Then each centre is the mean of the rows nearest to it, whatever order the rows were
     summed in. A centre left without rows moves to the row farthest from its nearest centre
     (a distributed top-n over at most k rows), which lowers the inertia, and the rounds go
     on, so the result has no empty cluster when there are at least k distinct rows.
     """
-    k = len(centres.centres)
-    before = None
+    fits = list(fits)
+    before: list[Column | None] = [None] * len(fits)
+    open_ = list(range(len(fits)))
     for _ in range(max_iter):
-        moved = F.lit(1) if before is None else (before != centres.assign()).cast("int")
-        stats = points.groupBy(centres.assign().alias("c")).agg(F.sum(moved).alias("moved"), *[F.avg(f).alias(f) for f in centres.features]).collect()
-        if not any(r["moved"] for r in stats):
-            return centres
-        new = list(centres.centres)
-        for r in stats:
-            new[r["c"]] = tuple(float(r[f]) for f in centres.features)
-        empty = sorted(set(range(k)) - {r["c"] for r in stats})
-        if empty:
-            far = (
-                points.select(centres.min_sq_distance().alias("__d"), *centres.features)
-                .where(F.col("__d") > 0)
-                .orderBy(F.desc("__d"))
-                .limit(len(empty))
-                .collect()
-            )
-            if not far:
-                return _ordered(centres.features, new)
-            for i, r in zip(empty, far):
-                new[i] = tuple(float(r[f]) for f in centres.features)
-        # Centres are numbered anew in each round, so the old numbers are translated.
-        number = sorted(range(k), key=lambda i: new[i])
-        before = None if empty else F.array(*[F.lit(number.index(i)) for i in range(k)])[centres.assign()]
-        centres = _ordered(centres.features, new)
-    return centres
+        if not open_:
+            break
+        features = fits[open_[0]].features
+        places = []
+        for i in open_:
+            moved = F.lit(1) if before[i] is None else (before[i] != fits[i].assign()).cast("int")
+            places.append(F.struct(F.lit(i).alias("fit"), fits[i].assign().alias("c"), moved.alias("moved")))
+        placed = points.select(*features, F.inline(F.array(*places)))
+        stats = placed.groupBy("fit", "c").agg(F.sum("moved").alias("moved"), *[F.avg(f).alias(f) for f in features]).collect()
+        still = []
+        for i in open_:
+            own = [r for r in stats if r["fit"] == i]
+            if any(r["moved"] for r in own):
+                fits[i], before[i], more = _next_centres(points, fits[i], own)
+                still += [i] if more else []
+        open_ = still
+    return fits
+
+
+def _next_centres(points: DataFrame, centres: Centres, stats: list) -> tuple[Centres, Column | None, bool]:
+    """The centres after a round, each row's old cluster in their new numbers, and if rounds go on."""
+    k = len(centres.centres)
+    new = list(centres.centres)
+    for r in stats:
+        new[r["c"]] = tuple(float(r[f]) for f in centres.features)
+    empty = sorted(set(range(k)) - {r["c"] for r in stats})
+    if empty:
+        far = (
+            points.select(centres.min_sq_distance().alias("__d"), *centres.features)
+            .where(F.col("__d") > 0)
+            .orderBy(F.desc("__d"))
+            .limit(len(empty))
+            .collect()
+        )
+        for i, r in zip(empty, far):
+            new[i] = tuple(float(r[f]) for f in centres.features)
+        return _ordered(centres.features, new), None, bool(far)
+    # Centres are numbered anew in each round, so the old numbers are translated.
+    number = sorted(range(k), key=lambda i: new[i])
+    return _ordered(centres.features, new), F.array(*[F.lit(number.index(i)) for i in range(k)])[centres.assign()], True
 
 
 def fit_kmeans(df: DataFrame, features: list[str], k: int, seed: int = 123, max_iter: int = MAX_ITER) -> Centres:
@@ -119,14 +140,31 @@ def kmeans_points(df: DataFrame, features: list[str]) -> DataFrame:
 
 def fit_points(points: DataFrame, features: list[str], k: int, seed: int = 123, max_iter: int = MAX_ITER) -> Centres:
     """Fit k centres on the result of :func:`kmeans_points`."""
-    if k == 1:
-        r = points.agg(*[F.avg(f).alias(f) for f in features]).first()
-        return Centres(features, [tuple(float(r[f]) for f in features)])
+    return fit_each(points, features, [k], seed, max_iter)[0]
+
+
+def fit_each(points: DataFrame, features: list[str], ks: list[int], seed: int = 123, max_iter: int = MAX_ITER) -> list[Centres]:
+    """Fit centres for each number of clusters; every polishing pass serves all of them."""
     vec = VectorAssembler(inputCols=features, outputCol="__features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="__features", initMode="k-means||").fit(vec)
-    return lloyd_polish(points, _ordered(features, [tuple(c) for c in model.clusterCenters()]), max_iter)
+    fits = []
+    for k in ks:
+        if k == 1:
+            r = points.agg(*[F.avg(f).alias(f) for f in features]).first()
+            fits.append(Centres(features, [tuple(float(r[f]) for f in features)]))
+            continue
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="__features", initMode="k-means||").fit(vec)
+        fits.append(_ordered(features, [tuple(c) for c in model.clusterCenters()]))
+    several = [i for i, k in enumerate(ks) if k > 1]
+    for i, polished in zip(several, polish_together(points, [fits[i] for i in several], max_iter)):
+        fits[i] = polished
+    return fits
+
+
+def inertias(df: DataFrame, fits: list[Centres]) -> list[float]:
+    """For each fit, the sum of squared distances from each row to its nearest centre."""
+    return [float(x or 0.0) for x in df.agg(*[F.sum(f.min_sq_distance()) for f in fits]).first()]
 
 
 def inertia(df: DataFrame, centres: Centres) -> float:
-    """Sum of squared distances from each row to its nearest centre."""
-    return float(df.agg(F.sum(centres.min_sq_distance())).first()[0] or 0.0)
+    """:func:`inertias` of one fit."""
+    return inertias(df, [centres])[0]

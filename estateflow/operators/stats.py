@@ -163,16 +163,20 @@ def pairwise_histograms(df: DataFrame, columns: list[str], bins: int = 20, group
         *([group.alias(group_name)] if group is not None else []),
         *[equal_width_bin(xs[c], mm[f"lo_{i}"], mm[f"hi_{i}"], bins).alias(f"b{i}") for i, c in enumerate(columns)],
     )
-    cells = []
-    for i, j in itertools.chain(((i, i) for i in range(len(columns))), itertools.combinations(range(len(columns)), 2)):
-        cells.append(
-            F.struct(
-                F.lit(columns[i]).alias("x_column"),
-                F.lit(columns[j]).alias("y_column"),
-                F.col(f"b{i}").alias("x_bin"),
-                F.col(f"b{j}").alias("y_bin"),
-            )
-        )
+    # A cell is one small integer while rows are counted; its names are added to the counts.
+    pairs = [*((i, i) for i in range(len(columns))), *itertools.combinations(range(len(columns)), 2)]
+    cells = F.array(*[F.col(f"b{i}") * bins + F.col(f"b{j}") + n * bins * bins for n, (i, j) in enumerate(pairs)])
     keys = [group_name] if group is not None else []
-    long = binned.select(*keys, F.inline(F.array(*cells))).where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
-    return long.groupBy(*keys, "x_column", "y_column", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("rows"))
+    counted = binned.select(*keys, F.explode(cells).alias("cell")).where("cell is not null").groupBy(*keys, "cell").agg(F.count(F.lit(1)).alias("rows"))
+
+    def column_of(side: int) -> Column:
+        return F.array(*[F.lit(columns[pair[side]]) for pair in pairs])[F.floor(F.col("cell") / (bins * bins)).cast("int")]
+
+    return counted.select(
+        *keys,
+        column_of(0).alias("x_column"),
+        column_of(1).alias("y_column"),
+        (F.floor(F.col("cell") / bins) % bins).cast("int").alias("x_bin"),
+        (F.col("cell") % bins).cast("int").alias("y_bin"),
+        "rows",
+    )

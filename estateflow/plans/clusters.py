@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estateflow.operators.clustering import Centres, fit_points, inertia, kmeans_points
+from estateflow.operators.clustering import Centres, fit_each, fit_points, inertias, kmeans_points
 from estateflow.operators.scaling import AffineScaler, fit_minmax
 from estateflow.operators.stats import one_way_anova
 from estateflow.plans.clean import cleaned_table, cleaned_version
@@ -92,10 +92,8 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1 to 9."""
     scaled, _ = scaled_features(spark, tables_dir)
     points = kmeans_points(scaled, CLUSTER_FEATURES)
-    rows = []
-    for k in ELBOW_RANGE:
-        rows.append((k, inertia(points, fit_points(points, CLUSTER_FEATURES, k, SEED))))
-    return spark.createDataFrame(rows, "k int, inertia double")
+    fits = fit_each(points, CLUSTER_FEATURES, list(ELBOW_RANGE), SEED)
+    return spark.createDataFrame(list(zip(ELBOW_RANGE, inertias(points, fits))), "k int, inertia double")
 
 
 def fixed_centroid_assignment(spark: SparkSession, tables_dir: str, centres=None) -> DataFrame:
