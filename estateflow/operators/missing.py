@@ -40,7 +40,7 @@ def column_null_profile(df: DataFrame, group_col: Column | None = None, group_na
         "column_name",
         *(["rows"] if keys else []),
         F.col("number_missing_rows").cast("long"),
-        (F.col("number_missing_rows") / F.col("rows")).cast("double").alias("percent_rows_missing"),
+        F.try_divide("number_missing_rows", "rows").cast("double").alias("percent_rows_missing"),
     )
 
 

@@ -24,13 +24,16 @@ def error_summary(df: DataFrame, key: Column, name: str, target: str = "logerror
 
 
 def stack_pairs(df: DataFrame, variables: list[str], target: str, name: str = "variable") -> DataFrame:
-    """Long form (variable, x, y) with NaN as null, for per-variable bivariate aggregates."""
+    """Long form (variable, x, y) for per-variable bivariate aggregates.
+
+    Both values are null where either is missing (NaN included), so a variable without any
+    complete pair still has its rows.
+    """
     y = nan_to_null(target).cast("double")
+    x = {v: nan_to_null(v).cast("double") for v in variables}
     return df.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(v).alias(name), nan_to_null(v).cast("double").alias("x"), y.alias("y")) for v in variables])
-        )
-    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        F.inline(F.array(*[F.struct(F.lit(v).alias(name), F.when(y.isNotNull(), x[v]).alias("x"), F.when(x[v].isNotNull(), y).alias("y")) for v in variables]))
+    )
 
 
 def least_squares_trends(df: DataFrame, target: str, variables: list[str]) -> DataFrame:
@@ -41,7 +44,7 @@ def least_squares_trends(df: DataFrame, target: str, variables: list[str]) -> Da
     """
     pairs = stack_pairs(df, variables, target)
     agg = pairs.groupBy("variable").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("x").alias("n"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
         F.regr_sxx("y", "x").alias("sxx"),
@@ -65,7 +68,7 @@ def pearson(df: DataFrame, target: str, variables: list[str]) -> list[dict]:
     """n and Pearson r of ``target`` with each variable, over pairwise non-null rows."""
     pairs = stack_pairs(df, variables, target)
     rows = pairs.groupBy("variable").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("x").alias("n"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),

@@ -23,6 +23,7 @@ from estateflow.operators.stats import (
     welch_t_test,
 )
 from estateflow.plans.clean import cleaned_table
+from estateflow.session import checked_broadcast
 from estateflow.sources.tables import read_lookup, read_parcels
 
 CLEANED_SQL = (Path(__file__).with_name("cleaned_table.sql")).read_text()
@@ -277,11 +278,11 @@ def logerror_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     numeric = ("double", "float", "int", "bigint", "smallint", "tinyint")
     cols = [c for c, t in df.dtypes if t in numeric and c not in ("prediction_id", "logerror", "abs_logerror")]
     y, ya = nan_to_null("logerror"), nan_to_null("abs_logerror")
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(c).cast("double").alias("x"), y.alias("y"), ya.alias("ya")) for c in cols]))
-    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    # A missing x or y leaves its row out of every statistic, but the column keeps its group.
+    x = {c: F.when(y.isNotNull(), nan_to_null(c).cast("double")) for c in cols}
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), x[c].alias("x"), y.alias("y"), ya.alias("ya")) for c in cols])))
     agg = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("x").alias("n"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),
@@ -316,7 +317,7 @@ def land_use_mix_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = parcels.groupBy(county_from_fips("fips").alias("county"), "propertylandusetypeid").agg(
         F.count(F.lit(1)).alias("parcels")
     )
-    dim = F.broadcast(read_lookup(spark, tables_dir, "propertylandusetype"))
+    dim, _ = checked_broadcast(read_lookup(spark, tables_dir, "propertylandusetype"))
     return counts.join(dim, "propertylandusetypeid", "left").select(
         "county", "propertylandusetypeid", "propertylandusedesc", F.col("parcels").cast("long")
     )

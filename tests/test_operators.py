@@ -184,3 +184,21 @@ def test_grouped_quantiles_with_a_hot_group_of_ties(spark):
     for g in ["hot", "cold", None]:
         xs = np.array([x for gg, x in rows if gg == g])
         np.testing.assert_allclose([got[g]["a"], got[g]["b"], got[g]["c"]], np.quantile(xs, [0.25, 0.5, 0.75]))
+
+
+def test_trends_keep_variables_without_complete_pairs(spark):
+    from estateflow.operators.stats import least_squares_trends, pearson
+
+    rows = [(1.0, None, 2.0), (2.0, None, 4.0), (3.0, math.nan, 6.0), (None, 5.0, 1.0), (9.0, None, None)]
+    df = spark.createDataFrame(rows, "x double, empty double, y double")
+    found = {r.variable: r for r in least_squares_trends(df.where("x is not null"), "y", ["x", "empty"]).collect()}
+    assert found["x"].n == 3 and found["x"].slope == pytest.approx(2.0) and found["x"].intercept == pytest.approx(0.0)
+    assert tuple(found["empty"]) == ("empty", 0, None, None, None, None)
+    assert [(p["variable"], p["n"]) for p in pearson(df, "y", ["x", "empty"])] == [("x", 3), ("empty", 1)]
+
+
+def test_null_profile_of_an_empty_table(spark):
+    from estateflow.operators.missing import column_null_profile
+
+    found = column_null_profile(spark.createDataFrame([], "a int, b double")).collect()
+    assert [tuple(r) for r in found] == [("a", 0, None), ("b", 0, None)]
