@@ -3,8 +3,9 @@
 Blocks of text that a page repeats under the same path of tags, such as menu entries, are
 short and have little punctuation; an article's paragraphs are long and have much. For
 each path, text length and punctuation per block are taken, smoothed in page order and
-fused to one score. Paths with a high score mark the article; the blocks of the element
-that holds them are the main text.
+fused to one score. What an element's name says, such as ``nav`` or ``class="ad"``, is one
+more signal: it takes the score away. Paths with a high score mark the article; the blocks
+of the element that holds them are the main text.
 """
 
 from __future__ import annotations
@@ -54,6 +55,9 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SMOOTHING = (0.25, 0.5, 0.25)
 # A path belongs to the article if its score is at least this share of the text's mean score.
 SHARE_OF_MEAN = 0.5
+# The least share of those paths' weight in the element that is taken as the article.
+HELD_BY_ARTICLE = 0.5
+HELD_BY_OTHERS = 0.95
 
 
 def blocks(html: str) -> list[tuple[tuple[int, ...], str, bool, str]]:
@@ -154,32 +158,49 @@ def _set_aside(attributes: str) -> bool:
     return not ASIDE_NAMES.isdisjoint(_names(attributes))
 
 
-def main_text(html: str) -> str:
-    """The article of a page: its blocks in page order, joined by one space."""
-    found = [b for b in blocks(html) if not b[2]]
-    if not found:
-        return ""
+def path_scores(found: list) -> np.ndarray:
+    """The score of each block's tag path: text length and punctuation per block, smoothed and fused.
+
+    Blocks that are set aside count as a path of their own, with a score of 0.
+    """
+    by_path: dict[tuple[str, bool], list[int]] = defaultdict(list)
+    for i, (_, path, aside, _) in enumerate(found):
+        by_path[path, aside].append(i)
     length = np.array([len(b[3]) for b in found], float)
-    by_path: dict[str, list[int]] = defaultdict(list)
-    for i, b in enumerate(found):
-        by_path[b[1]].append(i)
-    ratios = np.zeros((2, len(found)))
     marks = np.array([len(PUNCTUATION.findall(b[3])) for b in found], float)
+    ratios = np.zeros((2, len(found)))
     for rows in by_path.values():
         ratios[:, rows] = [[length[rows].mean()], [1 + marks[rows].mean()]]
     padded = np.pad(ratios, ((0, 0), (1, 1)), mode="edge")
     smooth = sum(w * padded[:, i : i + len(found)] for i, w in enumerate(SMOOTHING))
     fused = np.sqrt(smooth[0] * smooth[1])
     score = np.zeros(len(found))
-    for rows in by_path.values():
-        score[rows] = fused[rows].mean()
-    chosen = score >= SHARE_OF_MEAN * (score * length).sum() / length.sum()
-
-    # The article or main part around all chosen blocks is taken whole, short blocks such as
-    # the title included. Without one, the smallest element around them holds the article.
-    around = set.intersection(*(set(b[0]) for b, c in zip(found, chosen) if c))
-    holder = min(around) if min(around) < 0 else max(around)
-    return " ".join(b[3] for b in found if holder in b[0])
+    for (_, aside), rows in by_path.items():
+        score[rows] = 0 if aside else fused[rows].mean()
+    return score
+
+
+def main_text(html: str) -> str:
+    """The article of a page: its blocks in page order, joined by one space.
+
+    The paths with a high score show which element holds the article. It is taken whole,
+    short blocks such as the title included, but for blocks with a score of 0.
+    """
+    found = blocks(html)
+    if all(b[2] for b in found):
+        return ""
+    score = path_scores(found)
+    weight = score * [len(b[3]) for b in found]
+    mean = weight.sum() / sum(len(b[3]) for b, s in zip(found, score) if s)
+    weight[score < SHARE_OF_MEAN * mean] = 0
+    held: dict[int, float] = defaultdict(float)
+    for (inside, *_), w in zip(found, weight):
+        for x in inside:
+            held[x] += w
+    # An article or main element needs less of the weight than another one. The innermost has the largest number.
+    articles = [x for x, w in held.items() if x < 0 and w >= HELD_BY_ARTICLE * weight.sum()]
+    holder = min(articles) if articles else max(x for x, w in held.items() if x >= 0 and w >= HELD_BY_OTHERS * weight.sum())
+    return " ".join(b[3] for b, s in zip(found, score) if s and holder in b[0])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -316,6 +316,23 @@ def test_text_behind_a_self_closed_drawing_is_kept():
         assert main_text.main_text(f"<article><p>One, two.</p>{drawing}<p>Three, four.</p></article>") == "One, two. Three, four."
 
 
+def test_path_scores_find_the_article_without_names(monkeypatch):
+    story = "".join(f"<p>Sentence {i} of a story, which has commas, and goes on for a while.</p>" for i in range(9))
+    menu = "<div><ul>" + "<li><a>Some entry</a></li>" * 12 + "</ul></div>"
+    page = f"{menu}<div>Buy this now. Really.</div><div><h2>Title</h2>{story}</div><div>An imprint</div>"
+    text = " ".join(["Title", *[f"Sentence {i} of a story, which has commas, and goes on for a while." for i in range(9)]])
+    assert main_text.main_text(page) == text
+    monkeypatch.setattr(main_text, "path_scores", lambda found: np.ones(len(found)))
+    assert main_text.main_text(page) != text
+
+
+def test_names_are_not_needed_around_an_article(spark, data_root):
+    pages = [r.html or "" for r in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").select("html").collect()]
+    bare = [re.sub(r"""\s(?:class|id|role)\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", "", p) for p in pages]
+    equal = sum(main_text.main_text(p) == main_text.main_text(b) for p, b in zip(pages, bare))
+    assert equal >= 0.98 * len(pages)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
