@@ -13,6 +13,7 @@ import json
 import os
 import uuid
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estateflow.llm.shared_files import open_read, write_once
-from estateflow.llm.texts import gather, segments, slices
+from estateflow.llm.texts import LOWER, WHITE_SPACE, binary_array, byte_table, gather, slices, text_buffer
 
 # Ids per shard. A document is never divided, so one that is longer has its own shard.
 SHARD_IDS = 2_000_000
@@ -30,14 +31,20 @@ RULES_PER_ROUND = 4096
 LEAST_COUNT = 64
 # Words whose ids a worker remembers.
 CACHED_WORDS = 300_000
+# Words encoded as one text. The library takes longer for each word of a longer text.
+WORDS_AT_ONCE = 50
+SPACE = list(WHITE_SPACE)
+IS_SPACE = byte_table(WHITE_SPACE)
 MAGIC = b"REPAIR1\n"
 
 
 class WordEncoder:
     """Encodes whole texts with a tokenizer of the tokenizers library, each word once.
 
-    Texts are only cut where the tokenizer always starts anew: before white space, and
-    between ASCII letters, digits and punctuation.
+    Made for tokenizers that leave out white space and the case of letters, and encode each
+    digit alone; so do the words that are looked up. Texts are only cut where such a
+    tokenizer always starts anew: at white space, and between ASCII letters, digits and
+    punctuation.
     """
 
     def __init__(self, path: str):
@@ -55,6 +62,10 @@ class WordEncoder:
         cut[[*range(65, 91), *range(97, 123), *range(48, 58)], ord("'")] = True
         # Special tokens are looked for in the raw text, so they are kept whole.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        whole, *parts = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Ab \t\n cD.42 ", "ab", "cd", ".", "4", "2"))
+        if whole != sum(parts, []) or any(c.isspace() for t in self.special for c in t):
+            raise ValueError(f"{path} keeps white space, case or numbers, so its words can't be encoded one by one")
+        cut[SPACE] = cut[:, SPACE] = True
         for text in self.special:
             raw = text.encode()
             for a, b in zip(raw, raw[1:]):
@@ -63,18 +74,39 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts as flat array, and where each text's ids start."""
-        found, at = segments(texts, self.joined)
+        found, at = self._words(texts)
         coded = found.dictionary_encode()
         words = coded.dictionary.to_pylist()
         missing = [w for w in words if w not in self.cache]
         if len(self.cache) + len(missing) > CACHED_WORDS:
-            self.cache, missing = {}, words
+            # The older half goes. A word of this batch may be in it.
+            self.cache = dict(islice(self.cache.items(), len(self.cache) // 2, None))
+            missing = [w for w in words if w not in self.cache]
         self._learn(missing)
         ids = [self.cache[w] for w in words]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int64)
         values, id_at = gather(np.frombuffer(b"".join(ids), np.uint32), offsets, coded.indices.to_numpy())
         return values, id_at[at]
 
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Words of all texts with A-Z in lower case, and where each text's words start."""
+        data, at = text_buffer(texts)
+        lower = LOWER[data]
+        # A letter may form one character with a mark behind it, for some letters in one case only.
+        marked = np.flatnonzero(data[1:] > 127)
+        lower[marked] = data[marked]
+        raw, low = data.tobytes(), lower.tobytes()
+        if any(raw.count(t) != low.count(t) for t in map(str.encode, self.special)):
+            lower = data
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = ~self.joined[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+        cut[at] = True
+        solid = ~IS_SPACE[data]
+        place = np.concatenate([[0], np.cumsum(solid)])
+        starts = place[cut]
+        starts = starts[np.append(True, starts[1:] != starts[:-1])]
+        return binary_array(lower[solid], starts), np.searchsorted(starts, place[at])
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode many words in one text, with a special token between them."""
         mark = self.special[0] if self.special else None
@@ -85,7 +117,7 @@ class WordEncoder:
             self.cache[words[k]] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, np.uint32).tobytes()
         apart = set(alone)
         rest = [k for k in range(len(words)) if k not in apart]
-        parts = [rest[i : i + 500] for i in range(0, len(rest), 500)]
+        parts = [rest[i : i + WORDS_AT_ONCE] for i in range(0, len(rest), WORDS_AT_ONCE)]
         encoded = self.tokenizer.encode_batch_fast([mark.join(texts[k] for k in part) for part in parts], add_special_tokens=False) if parts else []
         for part, result in zip(parts, encoded):
             ids = np.array(result.ids, np.uint32)

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from estateflow.llm import archives, decontamination, embeddings, jaccard, language, main_text, paragraphs, pieces, secrets, token_files
@@ -316,6 +317,20 @@ def test_text_behind_a_self_closed_drawing_is_kept():
         assert main_text.main_text(f"<article><p>One, two.</p>{drawing}<p>Three, four.</p></article>") == "One, two. Three, four."
 
 
+def test_word_encoder_equals_the_library_on_odd_characters():
+    with pytest.raises(ValueError):
+        token_files.WordEncoder(model("byte_bpe_50k.json"))
+    encoder = token_files.WordEncoder(model("word_bpe_49k.json"))
+    rng = random.Random(8)
+    parts = ["H\u0331", "h\u0331", "T\u0308", "E\u0301", "\u0301", "\u00a0", "\x85", "Σ", "ΑΣ", "\u212a", "İ", "ß", "日本", "😀", " ", "  ", "\n", "\t", "\x1c", "\x00"]
+    parts += ["It's", "'S", "'", "LL", "don'T", "7", "42", ".", "...", "-", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "Word", "word", "A", "é", "É"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)]
+    values, at = encoder.encode(pa.array([*texts, None]))
+    for k, text in enumerate(texts):
+        assert values[at[k] : at[k + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    assert at[-1] == at[-2] == len(values)
+
+
 def test_path_scores_find_the_article_without_names(monkeypatch):
     story = "".join(f"<p>Sentence {i} of a story, which has commas, and goes on for a while.</p>" for i in range(9))
     menu = "<div><ul>" + "<li><a>Some entry</a></li>" * 12 + "</ul></div>"
