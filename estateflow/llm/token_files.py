@@ -13,10 +13,10 @@ import json
 import os
 import uuid
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -30,7 +30,7 @@ SHARD_IDS = 2_000_000
 RULES_PER_ROUND = 4096
 LEAST_COUNT = 64
 # Words whose ids a worker remembers.
-CACHED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 # Words encoded as one text. The library takes longer for each word of a longer text.
 WORDS_AT_ONCE = 50
 SPACE = list(WHITE_SPACE)
@@ -52,7 +52,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.cache: dict[bytes, bytes] = {}
+        # The words encoded so far, their ids, and where each word's ids start.
+        self.known, self.ids, self.at = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
         kind = np.zeros(256, int)
         kind[[9, 10, 11, 12, 13, 32]] = 1
         for k, chars in enumerate((b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"), 2):
@@ -63,8 +64,8 @@ class WordEncoder:
         # Special tokens are looked for in the raw text, so they are kept whole.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         whole, *parts = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Ab \t\n cD.42 ", "ab", "cd", ".", "4", "2"))
-        if whole != sum(parts, []) or any(c.isspace() for t in self.special for c in t):
-            raise ValueError(f"{path} keeps white space, case or numbers, so its words can't be encoded one by one")
+        if whole != sum(parts, []) or not self.special or any(c.isspace() for t in self.special for c in t):
+            raise ValueError(f"{path} keeps white space, case or numbers, or has no special token, so its words can't be encoded apart")
         cut[SPACE] = cut[:, SPACE] = True
         for text in self.special:
             raw = text.encode()
@@ -76,16 +77,17 @@ class WordEncoder:
         """Ids of all texts as flat array, and where each text's ids start."""
         found, at = self._words(texts)
         coded = found.dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        missing = [w for w in words if w not in self.cache]
-        if len(self.cache) + len(missing) > CACHED_WORDS:
-            # The older half goes. A word of this batch may be in it.
-            self.cache = dict(islice(self.cache.items(), len(self.cache) // 2, None))
-            missing = [w for w in words if w not in self.cache]
-        self._learn(missing)
-        ids = [self.cache[w] for w in words]
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int64)
-        values, id_at = gather(np.frombuffer(b"".join(ids), np.uint32), offsets, coded.indices.to_numpy())
+        words = coded.dictionary
+        rows = pc.index_in(words, value_set=self.known)
+        if len(self.known) + rows.null_count > REMEMBERED_WORDS:
+            # The older half goes. A word of these texts may be in it.
+            half = len(self.known) // 2
+            self.known, self.ids, self.at = pa.concat_arrays([self.known[half:]]), self.ids[self.at[half] :], self.at[half:] - self.at[half]
+            rows = pc.index_in(words, value_set=self.known)
+        missing = rows.is_null()
+        rows = rows.fill_null(0).to_numpy().astype(np.int64)
+        rows[missing.to_numpy(zero_copy_only=False)] = self._learn(words.filter(missing))
+        values, id_at = gather(self.ids, self.at, rows[coded.indices.to_numpy()])
         return values, id_at[at]
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -107,24 +109,31 @@ class WordEncoder:
         starts = starts[np.append(True, starts[1:] != starts[:-1])]
         return binary_array(lower[solid], starts), np.searchsorted(starts, place[at])
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode many words in one text, with a special token between them."""
-        mark = self.special[0] if self.special else None
-        mark_id = self.tokenizer.token_to_id(mark) if mark else -1
-        texts = [w.decode() for w in words]
-        alone = [k for k, t in enumerate(texts) if mark is None or any(s in t for s in self.special)]
-        for k in alone:
-            self.cache[words[k]] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, np.uint32).tobytes()
-        apart = set(alone)
-        rest = [k for k in range(len(words)) if k not in apart]
-        parts = [rest[i : i + WORDS_AT_ONCE] for i in range(0, len(rest), WORDS_AT_ONCE)]
-        encoded = self.tokenizer.encode_batch_fast([mark.join(texts[k] for k in part) for part in parts], add_special_tokens=False) if parts else []
-        for part, result in zip(parts, encoded):
-            ids = np.array(result.ids, np.uint32)
-            cut = np.flatnonzero(ids == mark_id)
-            raw, starts, ends = ids.tobytes(), [0, *(cut + 1).tolist()], [*cut.tolist(), len(ids)]
-            for k, a, b in zip(part, starts, ends):
-                self.cache[words[k]] = raw[4 * a : 4 * b]
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode many words in one text, with a special token behind each; returns their places in ``known``."""
+        texts = words.cast(pa.large_string())
+        special = np.zeros(len(words), bool)
+        for t in self.special:
+            special |= pc.match_substring(texts, t).to_numpy(zero_copy_only=False)
+        plain = texts.filter(pa.array(~special)).to_pylist()
+        mark = self.special[0]
+        parts = [mark.join([*plain[i : i + WORDS_AT_ONCE], ""]) for i in range(0, len(plain), WORDS_AT_ONCE)]
+        ids = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *ids])
+        ends = np.flatnonzero(ids == self.tokenizer.token_to_id(mark))
+        apart = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.filter(pa.array(special)).to_pylist()]
+        length = np.concatenate([np.diff(ends, prepend=-1) - 1, np.array([len(x) for x in apart], np.int64)])
+        place = np.empty(len(words), np.int64)
+        place[np.argsort(special, kind="stable")] = np.arange(len(self.known), len(self.known) + len(words))
+        self.known = pa.concat_arrays([self.known, words.filter(pa.array(~special)), words.filter(pa.array(special))])
+        self.ids = np.concatenate([self.ids, np.delete(ids, ends), np.array(sum(apart, []), np.uint32)])
+        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(length)])
+        return place
+
+
+def _hash(key: np.ndarray) -> np.ndarray:
+    """Twenty bits that differ for most pairs of symbols."""
+    return (key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
 def compress(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -138,22 +147,27 @@ def compress(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     following = first
     while True:
         key = symbols[:-1] << 32 | symbols[1:]
-        key[(symbols[:-1] == 0) | (symbols[1:] == 0)] = -1
         ordered = np.sort(key)
         start = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
         count, pair = np.diff(np.append(start, len(ordered))), ordered[start]
-        often = (count >= LEAST_COUNT) & (pair >= 0)
+        often = (count >= LEAST_COUNT) & (pair >> 32 > 0) & (pair & 0xFFFFFFFF > 0)
         count, pair = count[often], pair[often]
         if not len(pair):
             break
         pair = np.sort(pair[np.argsort(-count, kind="stable")[:RULES_PER_ROUND]])
-        rule = np.minimum(np.searchsorted(pair, key), len(pair) - 1)
-        at = np.flatnonzero(pair[rule] == key)
+        # Most places hold none of the pairs; a small table of hashes leaves them out.
+        listed = np.zeros(1 << 20, bool)
+        listed[_hash(pair)] = True
+        at = np.flatnonzero(listed[_hash(key)])
+        rule = np.minimum(np.searchsorted(pair, key[at]), len(pair) - 1)
+        equal = pair[rule] == key[at]
+        at, rule = at[equal], rule[equal]
         # Of pairs that overlap, every other one is replaced, from the left.
         order = np.arange(len(at))
         run = np.append(True, at[1:] != at[:-1] + 1)
-        at = at[(order - np.maximum.accumulate(np.where(run, order, 0))) % 2 == 0]
-        symbols[at] = following + rule[at]
+        other = (order - np.maximum.accumulate(np.where(run, order, 0))) % 2 == 0
+        at = at[other]
+        symbols[at] = following + rule[other]
         symbols = np.delete(symbols, at + 1)
         rules.append(np.column_stack([pair >> 32, pair & 0xFFFFFFFF]))
         following += len(pair)
@@ -245,7 +259,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 save_shard(out, names, np.concatenate(ids), end_id)
             return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "path": [path], "n_docs": [len(names)], "n_ids": [size]})
 
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             values, at = encoder.encode(batch.column("text"))
             names += batch.column("doc_id").to_pylist()
             ids.append(np.insert(values + 1, at[1:], 0))
