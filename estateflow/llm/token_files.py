@@ -209,6 +209,12 @@ class Shard:
         before = int(ends[a - 1]) if a else 0
         return gather(self.values, self.offsets, symbols[a:b])[0][start - before : stop - before]
 
+    def read_all(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the documents at places ``start`` to ``stop``, and where each one's ids start."""
+        at = self.at[start : stop + 1]
+        ids, places = gather(self.values, self.offsets, self.symbols[at[0] : at[-1]].astype(np.int64))
+        return ids, places[at - at[0]]
+
 
 def save_shard(out, doc_ids: list[int | None], symbols: np.ndarray, end_id: int) -> None:
     """Write documents, given as their ids plus 1, each with a 0 behind it that stands for ``end_id``."""
@@ -286,11 +292,11 @@ def read_token_files(shards: DataFrame) -> DataFrame:
                 with open_read(path) as source:
                     shard = Shard(io.BytesIO(source.read()))
                 for low in range(0, len(shard.doc_ids), 1000):
-                    docs = range(low, min(low + 1000, len(shard.doc_ids)))
-                    ids = [shard.read(k) for k in docs]
-                    before = start + np.cumsum([0, *(len(x) for x in ids)])
-                    start = int(before[-1])
-                    names = pa.array(shard.doc_ids[docs.start : docs.stop], mask=shard.named[docs.start : docs.stop] == 0)
-                    yield pa.RecordBatch.from_arrays([names, pa.array(before[:-1]), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())], ["doc_id", "start", "ids"])
+                    high = min(low + 1000, len(shard.doc_ids))
+                    ids, at = shard.read_all(low, high)
+                    names = pa.array(shard.doc_ids[low:high], mask=shard.named[low:high] == 0)
+                    raw = binary_array(ids.astype("<u4").view(np.uint8), 4 * at).cast(pa.binary())
+                    yield pa.RecordBatch.from_arrays([names, pa.array(start + at[:-1]), raw], ["doc_id", "start", "ids"])
+                    start += int(at[-1])
 
     return shards.select("path", "start").repartition(max(1, shards.count())).mapInArrow(run, "doc_id long, start long, ids binary")
