@@ -43,18 +43,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast a database table's columns to the declared schema, in declared order.
 
     Database drivers map column types their own way (decimals for amounts, wider integers
-    for codes); casting by name gives the same types the file readers declare. A declared
-    column the table lacks is read as null.
+    for codes); casting by name gives the same types the file readers declare. Raises
+    ValueError if the table lacks a declared column.
     """
     present = {c.lower(): c for c in df.columns}
-    return df.select(
-        *[
-            (F.col(f"`{present[f.name.lower()]}`") if f.name.lower() in present else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    absent = [f.name for f in schema.fields if f.name.lower() not in present]
+    if absent:
+        raise ValueError(f"the table lacks the columns {', '.join(absent)}")
+    return df.select(*[F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_database_tables(spark: SparkSession, url: str, properties: dict, slices: int = 64) -> dict[str, DataFrame]:

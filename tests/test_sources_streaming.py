@@ -3,6 +3,7 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from estateflow.operators.encoding import fit_one_hot
@@ -81,7 +82,7 @@ def test_conform_casts_driver_types_to_declared_schema(spark):
 
     declared = T.StructType([
         T.StructField("parcelid", T.LongType()), T.StructField("taxamount", T.DoubleType()),
-        T.StructField("fips", T.IntegerType()), T.StructField("absent", T.StringType()),
+        T.StructField("fips", T.IntegerType()),
     ])
     got = spark.createDataFrame(
         [("11", "1234.50", 6037), (None, None, None)], "PARCELID string, TaxAmount string, fips long"
@@ -89,7 +90,9 @@ def test_conform_casts_driver_types_to_declared_schema(spark):
     got = got.withColumn("TaxAmount", got["TaxAmount"].cast("decimal(12,2)"))
     out = conform(got, declared)
     assert out.schema == T.StructType([T.StructField(f.name, f.dataType, True) for f in declared.fields])
-    assert [tuple(r) for r in out.collect()] == [(11, 1234.5, 6037, None), (None, None, None, None)]
+    assert [tuple(r) for r in out.collect()] == [(11, 1234.5, 6037), (None, None, None)]
+    with pytest.raises(ValueError, match="absent"):
+        conform(got, T.StructType([*declared.fields, T.StructField("absent", T.StringType())]))
 
 
 def test_wide_table_from_conformed_tables_equals_file_wide_table(spark, data_root):
