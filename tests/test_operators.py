@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from estateflow.functions.columns import county_from_fips, safe_divide
 from estateflow.functions.distributions import f_upper_p, t_two_sided_p
-from estateflow.operators.clustering import Centres, fit_kmeans, inertia
+from estateflow.operators.clustering import Centres, fit_kmeans, inertia, kmeans_points, polish_together
 from estateflow.operators.encoding import fit_one_hot
 from estateflow.operators.features import fit_year_bins
 from estateflow.operators.missing import (
@@ -202,3 +202,18 @@ def test_null_profile_of_an_empty_table(spark):
 
     found = column_null_profile(spark.createDataFrame([], "a int, b double")).collect()
     assert [tuple(r) for r in found] == [("a", 0, None), ("b", 0, None)]
+
+
+def test_kmeans_rounds_near_the_borders_share_passes(spark):
+    """Centres settle as means of their nearest rows without a pass over the table for every round."""
+    points = kmeans_points(spark.range(0, 4000, 1, 4).select(F.rand(1).alias("x"), (F.rand(2) * F.rand(3)).alias("y")), ["x", "y"])
+    starts = [Centres(["x", "y"], [(0.01 * i, 0.0) for i in range(k)]) for k in (3, 6)]
+    spark.sparkContext.setJobGroup("polish", "polish")
+    fits = polish_together(points, starts)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("polish")) < 20
+    for start, fit in zip(starts, fits):
+        means = points.groupBy(fit.assign().alias("c")).agg(F.avg("x"), F.avg("y")).orderBy("c").collect()
+        assert len(means) == len(start.centres)
+        for r, centre in zip(means, fit.centres):
+            assert tuple(r)[1:] == pytest.approx(centre, abs=1e-12)
