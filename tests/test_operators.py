@@ -18,6 +18,7 @@ from estateflow.operators.missing import (
     row_null_histogram,
 )
 from estateflow.operators.outliers import fit_sequential_fences
+from estateflow.operators.relational import join_records
 from estateflow.operators.scaling import fit_minmax, fit_standard
 from estateflow.operators.splits import largest_remainder, split_sizes, stratified_three_way_split, three_way_split
 from estateflow.plans.clean import filter_ranges
@@ -217,3 +218,11 @@ def test_kmeans_rounds_near_the_borders_share_passes(spark):
         assert len(means) == len(start.centres)
         for r, centre in zip(means, fit.centres):
             assert tuple(r)[1:] == pytest.approx(centre, abs=1e-12)
+
+
+def test_wide_parcels_are_not_sorted_to_join_records(spark):
+    parcels = spark.createDataFrame([(1, 10, 5.0), (2, 20, None)], "parcelid long, id long, latitude double")
+    records = spark.sql("SELECT CAST(id AS LONG) id, 1L parcelid, 0.5D logerror, DATE'2017-01-01' transactiondate, TIMESTAMP'2017-01-02' loaded_at FROM range(3)")
+    joined = join_records(parcels, records)
+    assert sorted(r["prediction_id"] for r in joined.collect()) == [0, 1, 2]
+    assert "SortMergeJoin" not in joined._jdf.queryExecution().toString()
