@@ -14,6 +14,12 @@ from estateflow.streaming import jobs
 from estateflow.sources.tables import RECORD_SCHEMA
 
 
+def test_large_tables_are_written_as_many_csv_files(spark, tmp_path):
+    write_csv_table(spark.range(0, 450_000, 1, 1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert read_csv_table(spark, str(tmp_path / "out"), T.StructType([T.StructField("id", T.LongType())])).distinct().count() == 450_000
+
+
 def test_csv_round_trip_keeps_every_value(spark):
     schema = T.StructType([
         T.StructField("s", T.StringType()), T.StructField("d", T.DoubleType()),
