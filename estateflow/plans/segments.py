@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from estateflow.functions.columns import nan_to_null
 from estateflow.operators.quantiles import exact_quantiles
 from estateflow.plans.clean import cleaned_table
+from estateflow.session import cut_lineage
 
 TRAITS = {
     "county": "string", "regionidcity": "long", "regionidzip": "long", "propertylandusedesc": "string",
@@ -19,31 +20,43 @@ MOST_TRAITS = 3
 LEAST_SHARE = 0.01
 
 
+def common_cells(cells: DataFrame, traits: list[str], least_rows: float) -> DataFrame:
+    """The cells with null for every trait value that has fewer than ``least_rows`` rows, added up.
+
+    No segment of that size uses such a value, so the segments are those of ``cells``.
+    """
+    sizes = cells.groupingSets([[F.col(t)] for t in traits], *traits).agg(F.sum("rows").alias("rows"))
+    common = sizes.where(F.col("rows") >= F.lit(least_rows)).collect()
+    kept = [F.when(F.col(t).isin([r[t] for r in common if r[t] is not None]), F.col(t)).alias(t) for t in traits]
+    return cells.groupBy(*kept).agg(*[F.sum(c).alias(c) for c in ("rows", "n", "s", "q")])
+
+
 def standout_segments(rows: DataFrame, traits: list[str], value: str, most_traits: int = MOST_TRAITS, least_share: float = LEAST_SHARE) -> DataFrame:
     """Segments, given by up to ``most_traits`` traits, whose mean ``value`` is above that of every broader one.
 
     A segment has at least ``least_share`` of all rows, and fewer rows than each broader
-    one. Rows are first counted per combination of all traits, and only these counts are
-    added up for each choice of traits. Returns the traits (null if not used), ``rows``,
+    one. Rows are first counted per combination of all traits, and only these counts, without
+    the rare values, are added up for each choice of traits. Returns the traits (null if not used), ``rows``,
     ``mean`` and ``t_stat``, Welch's t of the segment against all other rows.
     """
     x = nan_to_null(value)
     centre = rows.agg(F.avg(x)).first()[0] or 0.0
     d = x - F.lit(centre)
-    cells = rows.groupBy(*traits).agg(F.count("*").alias("rows"), F.count(x).alias("n"), F.sum(d).alias("s"), F.sum(d * d).alias("q"))
+    cells = cut_lineage(rows.groupBy(*traits).agg(F.count("*").alias("rows"), F.count(x).alias("n"), F.sum(d).alias("s"), F.sum(d * d).alias("q")))
+    whole = cells.agg(*[F.sum(c).alias(f"all_{c}") for c in ("rows", "n", "s", "q")]).first()
+    least_rows = least_share * (whole["all_rows"] or 0)
 
     choices = [c for k in range(most_traits + 1) for c in combinations(range(len(traits)), k)]
-    found = cells.groupingSets([[F.col(traits[i]) for i in c] for c in choices], *traits).agg(
+    found = common_cells(cells, traits, least_rows).groupingSets([[F.col(traits[i]) for i in c] for c in choices], *traits).agg(
         *[F.sum(c).alias(c) for c in ("rows", "n", "s", "q")], F.array(*[F.grouping(t) == 0 for t in traits]).alias("used")
     )
-    whole = cells.agg(*[F.sum(c).alias(f"all_{c}") for c in ("rows", "n", "s", "q")]).first()
     for i, t in enumerate(traits):
         found = found.where(~F.col("used")[i] | F.col(t).isNotNull())
     # At most 1 / least_share segments are left for each choice of traits.
-    found = found.where(F.col("rows") >= F.lit(least_share * (whole["all_rows"] or 0)))
+    found = found.where(F.col("rows") >= F.lit(least_rows))
     found = found.withColumn("mean", F.lit(centre) + F.try_divide("s", "n"))
     # A segment's name holds the values of the traits that it uses, so those of broader ones follow from it.
-    named = found.withColumn("name", F.array(*[F.coalesce(F.col(t).cast("string"), F.lit("")) for t in traits]))
+    named = cut_lineage(found.withColumn("name", F.array(*[F.coalesce(F.col(t).cast("string"), F.lit("")) for t in traits])))
 
     def key(used, name):
         return F.to_json(F.struct(used.alias("used"), name.alias("name")))

@@ -4,9 +4,10 @@ from itertools import combinations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from estateflow.plans.clean import cleaned_table
-from estateflow.plans.segments import TRAITS, segment_traits, standout_segments, worst_valued_segments
+from estateflow.plans.segments import TRAITS, common_cells, segment_traits, standout_segments, worst_valued_segments
 
 
 def plain(rows, traits):
@@ -43,3 +44,9 @@ def test_segments_match_a_plain_search(spark, data_root, folder):
 def test_no_rows_give_no_segments(spark):
     rows = spark.createDataFrame([], "a string, b int, value double")
     assert standout_segments(rows, ["a", "b"], "value").count() == 0
+
+
+def test_rare_values_are_added_up_before_traits_are_combined(spark):
+    cells = spark.range(100).select((F.col("id") % 2).alias("a"), F.col("id").alias("b"), F.lit(1).alias("rows"), F.lit(1).alias("n"), F.lit(1.0).alias("s"), F.lit(2.0).alias("q"))
+    found = common_cells(cells, ["a", "b"], 5).orderBy("a").collect()
+    assert [tuple(r) for r in found] == [(0, None, 50, 50, 50.0, 100.0), (1, None, 50, 50, 50.0, 100.0)]
