@@ -21,7 +21,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estateflow.llm.components import connected_components
@@ -174,11 +174,13 @@ def alike_groups(leaders: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between groups that share a prefix shingle and pass the filters."""
     parts = leaders.select("id", F.posexplode("parts").alias("part", "p"))
     keys = parts.select("id", "part", F.explode("p.keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = cut_lineage(shared.select("key", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias("blocks")))
-    tasks = max(1, math.ceil(shared.count() / TASK_KEYS))
-    # Rows that repeat a document count once.
-    found = keys.join(checked_broadcast(shared)[0], "key").distinct().join(parts.select("id", "part", "p.size", "p.sketch").distinct(), ["id", "part"])
+    # One shuffle by key finds the shared keys along with their rows. Rows that repeat a document count once.
+    same = Window.partitionBy("key")
+    held = keys.withColumns({"n": F.count("*").over(same), "first": F.min("id").over(same), "last": F.max("id").over(same)}).where("first < last")
+    blocks = F.ceil(F.col("n") / GROUP_ROWS).cast("int")
+    shared = cut_lineage(held.select("id", "part", "key", blocks.alias("blocks"), F.expr("id = first").alias("is_first")).distinct())
+    tasks = max(1, math.ceil(shared.where("is_first").count() / TASK_KEYS))
+    found = shared.join(parts.select("id", "part", "p.size", "p.sketch").distinct(), ["id", "part"])
     # The rows of a very common key are dealt into blocks, and each pair of blocks is a group of its own.
     block = F.pmod(F.xxhash64("id"), "blocks")
     found = found.select("id", "size", "sketch", "key", block.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))

@@ -42,3 +42,14 @@ def test_large_groups_are_linked_through_their_members():
     other = [np.unique(np.append(common[:150], rng.integers(0, 1 << 63, 150, np.uint64))) for _ in range(20)]
     root = joined(near + other, 90)
     assert len(set(root[:60].tolist())) == 1 and len(set(root.tolist())) == 21
+
+
+def test_keys_are_read_and_shuffled_once(spark):
+    sketch = bytes(jaccard.SKETCH_BITS // 8)
+    # Documents 1 to 3 share keys, 3 comes twice, and 4 has a key of its own.
+    rows = [(i, [(10, sketch, keys)]) for i, keys in ((1, [5, 6]), (2, [6, 7]), (3, [7]), (3, [7]), (4, [8]))]
+    leaders = spark.createDataFrame(rows, "id long, parts array<struct<size: long, sketch: binary, keys: array<long>>>")
+    links = jaccard.alike_groups(leaders, 80)
+    assert {(r["a"], r["b"]) for r in links.collect()} == {(1, 2), (2, 3)}
+    # The links start from the stored rows of shared keys, not from all keys again.
+    assert ".keys" not in links._jdf.queryExecution().optimizedPlan().toString()
