@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from estateflow.functions.columns import county_from_fips, safe_divide
 from estateflow.functions.distributions import f_upper_p, t_two_sided_p
+from estateflow.operators import splits
 from estateflow.operators.clustering import Centres, fit_kmeans, inertia, kmeans_points, polish_together
 from estateflow.operators.encoding import fit_one_hot
 from estateflow.operators.features import fit_year_bins
@@ -104,6 +105,15 @@ def test_split_sizes_and_stability(spark):
     assert ga == gb
 
 
+def test_split_stores_only_hashes_of_distinct_rows(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(splits, "cut_lineage", lambda df, store=splits.cut_lineage: stored.append(df.columns) or store(df))
+    got = three_way_split(spark.range(1000).selectExpr("id", "id % 7 AS v"), 123)
+    assert stored == [["__h"]]
+    counts = {r["split"]: r["count"] for r in got.groupBy("split").count().collect()}
+    assert counts == dict(zip(("train", "validate", "test"), split_sizes(1000)))
+
+
 def test_stratified_split_keeps_shares(spark):
     rows = [("a", i) for i in range(700)] + [("b", i) for i in range(250)] + [("c", i) for i in range(49)] + [(None, 1)]
     df = spark.createDataFrame(rows, "g string, i int")
