@@ -106,3 +106,12 @@ def test_narrowing_separates_longs_that_are_equal_as_doubles(spark):
     ks = list(range(0, len(vals), 5)) + [len(vals) - 1]
     got = Q.order_statistics(df, "v", list(enumerate(ks)), buckets=4, resolve_limit=2)
     assert [r["value"] for r in got] == [srt[k] for k in ks]
+
+
+def test_ranks_in_one_bracket_are_counted_together(spark):
+    values = spark.range(1000).selectExpr("CAST(id * 7 % 1000 AS DOUBLE) AS __v")
+    state = [{"t": t, "k": k, "lo": 0.0, "hi": 999.0, "below": 0, "m": 1000} for t, k in ((0, 250), (1, 251), (2, 900))]
+    assert Q._attach(values, state, []).count() == 1000
+    for limit in (10, 5000):
+        got = Q.order_statistics(values, "__v", [(0, 250), (1, 251), (2, 900)], buckets=16, resolve_limit=limit)
+        assert [(r["t"], r["k"], r["value"], r["n_less"], r["n_equal"]) for r in got] == [(0, 250, 250.0, 250, 1), (1, 251, 251.0, 251, 1), (2, 900, 900.0, 900, 1)]
