@@ -3,11 +3,12 @@ import math
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
 from estateflow.operators.encoding import fit_one_hot
-from estateflow.session import new_run_dir
+from estateflow.session import cut_lineage, new_run_dir
 from estateflow.sources.csv_io import read_csv_table, write_csv_table
 from estateflow.sources.saved_copy import complete_versions, materialise
 from estateflow.streaming import jobs
@@ -164,3 +165,8 @@ def test_csv_keeps_texts_like_the_null_marker(spark):
 def test_indicators_for_many_levels(spark):
     fitted = fit_one_hot(spark.range(1001).selectExpr("id", "id AS level"), ["level"])
     assert len(fitted.columns()) == 1001
+
+
+def test_stored_tables_are_compressed_well(spark):
+    for path in cut_lineage(spark.range(10)).inputFiles():
+        assert pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
