@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from estateflow.plans.model_prep import SCALED_COLUMNS
 # Records that arrived before this day, 00:00 UTC, are the reference.
 FITTED_UNTIL = datetime.date(2017, 7, 1)
 DAY = 24 * 60 * 60 * 1_000_000
+# Records that one task counts the values of; it keeps every distinct value of every column.
+TASK_RECORDS = 100_000
 
 
 def arrival_day(column: str = "loaded_at") -> Column:
@@ -22,14 +25,20 @@ def arrival_day(column: str = "loaded_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(column) / DAY).cast("int"))
 
 
+def distinct_records(wide: DataFrame, task_records: int = TASK_RECORDS) -> DataFrame:
+    """One row per record, in as many parts as there are ``task_records`` in the table, so
+    that a larger table makes more tasks and not larger ones."""
+    parts = max(1, math.ceil(wide.count() / task_records))
+    return wide.repartition(parts, "prediction_id").dropDuplicates(["prediction_id"])
+
+
 def arrival_drift(spark: SparkSession, tables_dir: str, until: datetime.date = FITTED_UNTIL) -> DataFrame:
     """Per month of arrival since ``until`` and column, how far the new records' values differ.
 
     Covers the scaled model features in their own units and ``logerror``. A record counts
     once, however often it was delivered.
     """
-    wide = acquire_wide_table(spark, tables_dir).dropDuplicates(["prediction_id"])
-    rows = add_ratios(add_age(wide))
+    rows = add_ratios(add_age(distinct_records(acquire_wide_table(spark, tables_dir))))
     month = F.when(arrival_day() >= F.lit(until), F.trunc(arrival_day(), "month"))
     return distribution_distances(rows, [*SCALED_COLUMNS, "logerror"], month).withColumnRenamed("group", "arrival_month")
 
