@@ -143,3 +143,8 @@ def test_centres_do_not_depend_on_partitions_at_a_fixed_point(spark):
     centres = clustering.fit_kmeans(points, ["x", "y"], 4)
     again = clustering.lloyd_polish(points.repartition(7), centres)
     np.testing.assert_allclose(again.centres, centres.centres, rtol=1e-12)
+
+
+def test_scaled_splits_are_made_from_the_saved_splits(spark, tables):
+    scaled, _ = M.scaled_splits(spark, tables)
+    assert set(scaled.inputFiles()) == set(M.split_cleaned(spark, tables).inputFiles())
