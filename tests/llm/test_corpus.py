@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 
 from estateflow.llm import archives, decontamination, embeddings, jaccard, language, main_text, paragraphs, pieces, secrets, token_files
 from estateflow.llm.components import connected_components
+from estateflow.llm.texts import slices
 from estateflow.session import new_run_dir, work_root
 
 DOCS = "doc_id long, text string, secrets string, passages int, part string"
@@ -217,6 +219,17 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
     assert {got[i].component_id for i in range(254, 258)} == {254, 255, 256, 257} - {0} or all(got[i].n_links == 0 for i in range(253, 258))
 
 
+def test_search_of_many_texts_holds_few_of_them_at_once():
+    items = decontamination.BenchmarkSuffixes(pa.array([1]), pa.array(["a b c d e f g h i j k"]), 10)
+    batch = pa.RecordBatch.from_pydict({"text": ["the house was sold for more than we had thought " * 40] * 8000})
+    tracemalloc.start()
+    for part in slices([batch], "text"):
+        decontamination.match_shard(part.column("text"), items)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80e6
+
+
 def test_passages_inside_other_texts_are_found(spark):
     rng = random.Random(8)
 
