@@ -125,8 +125,7 @@ def _periods(events: DataFrame) -> list[tuple[int, int, int]]:
 
 
 def _ask(points: DataFrame, asking: DataFrame, k: int, region_rows: int) -> DataFrame:
-    """The asking rows with what they ``found`` in their ``region``."""
-    asking = cut_lineage(asking)
+    """The asking rows with what they ``found`` in their ``region``; both tables are read twice."""
     # A region that very many rows ask is copied to several tasks.
     counts = asking.groupBy("region").count().select("region", F.ceil(F.col("count") / (4 * region_rows)).cast("int").alias("copies"))
     counts = F.broadcast(cut_lineage(counts))
@@ -211,6 +210,7 @@ def nearest_earlier(events: DataFrame, k: int = 5, region_rows: int = REGION_ROW
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(regions["region"][home])], names=[*batch.schema.names, "region"])
 
     def other_regions(batches):
+        """Add the regions that may hold nearer points than those found."""
         for batch in batches:
             rows, region = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             home, far, last, day = (batch.column(c).to_numpy()[:, None] for c in ("region", "far", "last", "day"))
@@ -219,20 +219,28 @@ def nearest_earlier(events: DataFrame, k: int = 5, region_rows: int = REGION_ROW
                 i, j = np.nonzero(reached & (regions["first_day"][own] < day[part]) & (regions["region"][own] != home[part]))
                 rows.append(part[i])
                 region.append(regions["region"][own[j]])
-            out = batch.take(pa.array(np.concatenate(rows)))
-            yield out.set_column(out.schema.get_field_index("region"), "region", pa.array(np.concatenate(region)))
+            row, region = np.concatenate(rows), np.concatenate(region)
+            order = np.argsort(row, kind="stable")
+            at = np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32)
+            others = pa.ListArray.from_arrays(pa.array(at), pa.array(region[order]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, others], names=[*batch.schema.names, "others"])
 
     fields = "id long, owner long, day int, latitude double, longitude double, value double, code long, period int, region long"
     columns = [f.split()[0] for f in ASKING.split(", ")]
     nowhere = {"far": F.lit(math.inf), "last": F.lit(2**63 - 1)}
-    asked = asking.mapInArrow(first_region, fields).withColumns(nowhere).select(columns)
-    first = cut_lineage(_ask(points.drop("period"), asked, k, region_rows))
+    asked = cut_lineage(asking.mapInArrow(first_region, fields).withColumns(nowhere).select(columns))
+    answered = _ask(points.drop("period"), asked, k, region_rows)
     kth = F.get("found", F.lit(k - 1))
-    onward = first.withColumns({"far": F.coalesce(kth["a"], F.lit(math.inf)), "last": F.coalesce(kth["id"], F.lit(2**63 - 1)), "period": number})
-    onward = onward.select(*columns, "period").mapInArrow(other_regions, f"{ASKING}, period int").select(columns)
-    second = _ask(points.drop("period"), onward, k, region_rows)
-    merged = first.select("id", "value", "found").unionByName(second.select("id", "value", "found"))
+    answered = answered.withColumns({"far": F.coalesce(kth["a"], F.lit(math.inf)), "last": F.coalesce(kth["id"], F.lit(2**63 - 1)), "period": number})
+    answered = answered.mapInArrow(other_regions, f"{ASKING}, found {FOUND}, period int, others array<long>")
+    # Most events have found all in their first region. Only the others are stored with what they ask next, and merged.
+    onward = F.when(F.size("others") > 0, F.struct("owner", "day", "latitude", "longitude", "code", "far", "last", "others"))
+    first = cut_lineage(answered.select("id", "value", "found", onward.alias("onward")))
+    unfinished = first.where("onward is not null")
+    second = _ask(points.drop("period"), unfinished.select("id", "value", "onward.*", F.explode("onward.others").alias("region")).select(columns), k, region_rows)
+    merged = unfinished.select("id", "value", "found").unionByName(second.select("id", "value", "found"))
     merged = merged.groupBy("id").agg(F.first("value").alias("value"), F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
+    merged = merged.unionByName(first.where("onward is null").select("id", "value", "found"))
     rows = merged.select("id", "value", F.posexplode("found").alias("place", "near"))
     distance = F.asin(F.sqrt(F.least("near.a", F.lit(1.0)))) * (2 * EARTH_RADIUS)
     return rows.select(

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from estateflow.operators import nearest
 from estateflow.operators.nearest import EARTH_RADIUS, haversine, least_haversine, nearest_earlier
 
 SCHEMA = "id long, owner long, day int, latitude double, longitude double, value double"
@@ -54,6 +55,18 @@ def test_few_or_no_events(spark):
         assert [(r.id, r.place, r.neighbour_id) for r in sorted(found)] == [e[:3] for e in plain(some, 5)]
 
 
+def test_only_unfinished_searches_are_stored_to_go_on(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(nearest, "cut_lineage", lambda df, real=nearest.cut_lineage: stored.append(real(df)) or stored[-1])
+    # Made-up sales in two distant towns, which need not search each other.
+    rows = [(i, i, i // 20, 34e6 + i % 2 * 9e6 + i * 7 % 100, -118e6 + i * 13 % 100, 0.1) for i in range(800)]
+    found = nearest_earlier(spark.createDataFrame(rows, SCHEMA), 5, 200)
+    assert [r[:3] for r in sorted(map(tuple, found.collect()))] == [e[:3] for e in plain(rows, 5)]
+    assert sum("far" in t.columns for t in stored) == 1
+    first = next(t for t in stored if "found" in t.columns)
+    assert 0 < first.where("onward is null").count() < first.count()
+
+
 def test_boxes_are_never_nearer_than_their_bound():
     rng = np.random.default_rng(5)
     for _ in range(300):
