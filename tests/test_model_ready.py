@@ -9,6 +9,7 @@ from estateflow.plans import clusters as C
 from estateflow.plans import exploration as X
 from estateflow.plans import model_prep as M
 from estateflow.plans import modelling as R
+from estateflow.plans.acquire import acquire_wide_table
 from estateflow.plans.clean import cleaned_table
 
 
@@ -113,6 +114,11 @@ def test_scoring_fits_nothing_and_lacks_no_feature(spark, tables, monkeypatch):
     assert set(scored["split"]) == {"new"}
 
 
+def test_new_records_are_not_matched_again(spark, tables):
+    scored = M.score_new_records_with_saved_prep(spark, tables)
+    assert set(scored.inputFiles()) <= set(acquire_wide_table(spark, tables).inputFiles())
+
+
 def test_correlations_and_sketches(spark, tables):
     pdf = cleaned_table(spark, tables).toPandas()
     for r in X.logerror_correlations(spark, tables).collect():
