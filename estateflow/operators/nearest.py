@@ -233,7 +233,7 @@ def nearest_earlier(events: DataFrame, k: int = 5, region_rows: int = REGION_ROW
     kth = F.get("found", F.lit(k - 1))
     answered = answered.withColumns({"far": F.coalesce(kth["a"], F.lit(math.inf)), "last": F.coalesce(kth["id"], F.lit(2**63 - 1)), "period": number})
     answered = answered.mapInArrow(other_regions, f"{ASKING}, found {FOUND}, period int, others array<long>")
-    # Most events have found all in their first region. Only the others are stored with what they ask next, and merged.
+    # Only events that may have nearer ones in other regions are stored with what they ask next, and merged.
     onward = F.when(F.size("others") > 0, F.struct("owner", "day", "latitude", "longitude", "code", "far", "last", "others"))
     first = cut_lineage(answered.select("id", "value", "found", onward.alias("onward")))
     unfinished = first.where("onward is not null")
